@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what Java's String.trim removes at both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Decimal integer: optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
@@ -34,7 +34,8 @@ def whole_number(col: Column, exclusive_bound: int | None = None) -> Column:
 
     ``8.0``, ``1e3`` and ``3.4E15`` load; ``8.5``, text and out-of-range values give
     NULL.  With ``exclusive_bound`` the magnitude must stay below it, otherwise the
-    value must fit signed 64 bits.
+    value must fit signed 64 bits.  ``col`` should be a plain column reference (the
+    decimal is derived from it several times).
     """
     d = _as_decimal(col)
     if exclusive_bound is None:
@@ -76,4 +77,5 @@ def integer_issue(col: Column, name: str) -> Column:
 
 def strip_trailing(col: Column, delimiter: str) -> Column:
     """Drop empty fields at the end of a line, as Java's ``String.split`` does."""
-    return F.regexp_replace(col, f"(?:{delimiter})+$", "")
+    # \z, not $: Java's $ also matches before a final line terminator such as \r.
+    return F.regexp_replace(col, f"(?:{delimiter})+\\z", "")

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from microrec.functions.vectors import argmax, cosine_to_constant, is_all_zero
+from microrec.operators.ordering import top_k_per_group
+from microrec.operators.similarity import top_k_matches
 
 DEFAULT_READER = 7900004021
 DEFAULT_K = 10
@@ -48,12 +50,14 @@ def _mean_vector(col: str = "topics"):
 def interest_profile(post_topics: DataFrame, reader_seeds: DataFrame) -> DataFrame:
     """One row ``(profile array<double>, matched bigint)``: the mean of the matched vectors.
 
-    Lazily evaluated; ``matched`` is 0 and ``profile`` NULL when no seed has a vector.
+    Lazily evaluated; no row at all when no seed has a vector (grouping on a
+    constant key yields no group for an empty input).
     """
     matched = seed_vectors(post_topics, reader_seeds)
-    return matched.agg(
-        F.when(F.count(F.lit(1)) > 0, _mean_vector()).alias("profile"),
-        F.count(F.lit(1)).alias("matched"),
+    return (
+        matched.groupBy(F.lit(1).alias("_all"))
+        .agg(_mean_vector().alias("profile"), F.count(F.lit(1)).alias("matched"))
+        .drop("_all")
     )
 
 
@@ -97,9 +101,14 @@ def score_posts(candidates: DataFrame, profile: list[float]) -> DataFrame:
     return candidates.select("post_id", cosine_to_constant(F.col("topics"), profile).alias("cosine"))
 
 
+# Scores are compared at this many decimals, so that cosines which are equal in exact
+# arithmetic but differ in their last bits (summation order) still tie on the id.
+SCORE_DIGITS = 12
+
+
 def ranking_order(score: str = "cosine", key: str = "post_id") -> list:
     """Best first: highest score, NULL scores last, ties to the lower id."""
-    return [F.desc_nulls_last(score), F.asc(key)]
+    return [F.round(F.col(score), SCORE_DIGITS).desc_nulls_last(), F.asc(key)]
 
 
 def top_posts(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -151,7 +160,11 @@ def topic_popularity(post_topics: DataFrame) -> DataFrame:
     """
     rows = post_topics.select("post_id", "topics").distinct().where(~is_all_zero(F.col("topics")))
     counts = rows.groupBy(argmax(F.col("topics")).alias("topic")).agg(F.count(F.lit(1)).alias("posts"))
-    means = rows.agg(_mean_vector().alias("mean")).select(F.posexplode("mean").alias("topic", "share"))
+    means = (
+        rows.groupBy(F.lit(1).alias("_all"))
+        .agg(_mean_vector().alias("mean"))
+        .select(F.posexplode("mean").alias("topic", "share"))
+    )
     return (
         means.join(F.broadcast(counts), "topic", "left")
         .select(F.col("topic").cast("int"), F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"), "share")
@@ -194,3 +207,89 @@ def validate_post_topics(post_topics: DataFrame, width: int = 50, tolerance: flo
     )
     problems = F.array_sort(F.filter(codes, lambda c: c.isNotNull()))
     return per_id.select("post_id", problems.alias("problems")).where(F.size("problems") > 0)
+
+
+# ------------------------------------------------------------ many-to-many searches
+
+
+NEIGHBOURS = 10
+TOPIC_EXAMPLES = 10
+
+
+def distinct_rows(post_topics: DataFrame) -> DataFrame:
+    """Distinct ``(post_id, topics)`` rows."""
+    return post_topics.select("post_id", "topics").distinct()
+
+
+def post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The k most similar other posts of every distinct, non-zero topic row.
+
+    ``(post_id, position, neighbour_id, cosine)``; an id with two vectors gets two
+    lists under the same post_id.  Computed by the blocked exact search of
+    :mod:`microrec.operators.similarity`.
+    """
+    rows = distinct_rows(post_topics).where(~is_all_zero(F.col("topics")))
+    queries = rows.select(F.col("post_id").alias("qkey"), F.xxhash64("topics").alias("qtag"), F.col("topics").alias("qvec"))
+    items = rows.select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"))
+    matches = top_k_matches(queries, items, k, exclude_same_key=True)
+    return matches.select(
+        F.col("qkey").alias("post_id"), "position", F.col("ikey").alias("neighbour_id"), F.col("score").alias("cosine")
+    )
+
+
+def recommend_posts_all_readers(post_topics: DataFrame, seeds: DataFrame, posts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Seed-based recommendations for every reader at once, k per reader, with text.
+
+    ``(reader_id, position, post_id, cosine, content)``.  Readers none of whose
+    seeds has a vector get no rows.  Text is attached after the per-reader limit;
+    rows sharing a position come from a repeated post.
+    """
+    profiles = reader_profiles(post_topics, seeds)
+    queries = profiles.select(F.col("reader_id").alias("qkey"), F.lit(0).cast("bigint").alias("qtag"), F.col("profile").alias("qvec"))
+    items = distinct_rows(post_topics).select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"))
+    exclusions = seeds.select(F.col("reader_id").alias("qkey"), F.col("post_id").alias("ikey")).distinct()
+    top = top_k_matches(queries, items, k, exclusions=exclusions)
+    top = top.select(F.col("qkey").alias("reader_id"), "position", F.col("ikey").alias("post_id"), F.col("score").alias("cosine"))
+    return top.join(posts, "post_id", "inner").select("reader_id", "position", "post_id", "cosine", "content")
+
+
+def _topic_top_rows(k: int):
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.drop_duplicates(subset=["post_id", "vh"])
+            W = np.stack(pdf["topics"].to_numpy()).astype(np.float64)
+            ids = pdf["post_id"].to_numpy(np.int64)
+            vh = pdf["vh"].to_numpy(np.int64)
+            n, width = W.shape
+            r, t = np.nonzero(W > 0)
+            cand = pd.DataFrame({"topic": t.astype(np.int32), "post_id": ids[r], "vh": vh[r], "weight": W[r, t]})
+            if best is not None:
+                cand = pd.concat([best, cand], ignore_index=True).drop_duplicates(subset=["topic", "post_id", "vh"])
+            cand = cand.sort_values(["topic", "weight", "post_id"], ascending=[True, False, True], kind="mergesort")
+            best = cand.groupby("topic", sort=False).head(k)
+        if best is not None:
+            yield best[["topic", "post_id", "vh", "weight"]]
+
+    return run
+
+
+def topic_top_posts(post_topics: DataFrame, k: int = TOPIC_EXAMPLES) -> DataFrame:
+    """For every topic, the k distinct rows with the largest weight on it.
+
+    ``(topic, position, post_id, weight)``; ties to the lower post_id; zero weights
+    are never kept.  Each task keeps its own k best rows per topic (a few hundred
+    rows), and only those are shuffled and merged.
+    """
+    rows = post_topics.select("post_id", "topics", F.xxhash64("topics").alias("vh"))
+    partial = rows.mapInPandas(_topic_top_rows(k), schema="topic int, post_id bigint, vh bigint, weight double")
+    merged = partial.dropDuplicates(["topic", "post_id", "vh"])
+    top = top_k_per_group(
+        merged, ["topic"], [F.desc("weight"), F.asc("post_id")], k, salt_cols=["post_id", "vh"]
+    )
+    return top.select("topic", "position", "post_id", "weight")

@@ -31,6 +31,8 @@ from microrec.session import cut_lineage
 PAGERANK_ROUNDS = 20
 PAGERANK_RESET = 0.01
 PROPAGATION_ROUNDS = 5
+# Rounds between reliable checkpoints when no per-round figures are needed.
+CHECKPOINT_EVERY = 5
 
 
 def graph_users(edges: DataFrame) -> DataFrame:
@@ -81,52 +83,59 @@ def pagerank(
     rounds: int = PAGERANK_ROUNDS,
     reset: float = PAGERANK_RESET,
     users: DataFrame | None = None,
+    track_changes: bool = False,
+    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> PageRankRun:
     """PageRank of a multigraph for exactly ``rounds`` rounds, values starting at 1.
 
     ``value(v) = reset + (1 - reset) * sum(value(u) * w(u, v))`` over edges into v,
     all users at once.  Value held by users with no out-edge is not passed on.  At
     the end ``rank = value * N / sum(values)``, so ranks sum to N.
+
+    Values are checkpointed every ``checkpoint_every`` rounds (every round when
+    ``track_changes`` asks for per-round convergence figures in ``rounds``).
     """
     spark = edges.sparkSession
     parts = shuffle_partitions(edges)
-    users = graph_users(edges) if users is None else users
 
-    trans = transition_edges(edges)
+    # Repeated edges collapse into weights once; the weighted list is the only
+    # copy of the graph the rounds read.
+    trans = transition_edges(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     hot = find_hot_keys(trans, "src", partitions=parts)
-    trans = trans.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    if users is None:
+        users = trans.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
+    # The user list is the static left side of every round, so a round reads the
+    # previous round's values exactly once and unmaterialized rounds chain linearly.
+    base = users.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
 
-    values = cut_lineage(
-        users.repartition(parts, "user_id").select("user_id", F.lit(1.0).alias("value"), F.lit(1.0).alias("prev"))
-    )
+    values = cut_lineage(base.select("user_id", F.lit(1.0).alias("value")))
     stats = []
     for r in range(1, rounds + 1):
-        current = values.select("user_id", "value")
-        flow = split_join(trans, current, "src", "user_id", hot)
+        previous = values
+        flow = split_join(trans, previous, "src", "user_id", hot)
         incoming = flow.groupBy("dst").agg(F.sum(F.col("w") * F.col("value")).alias("s"))
-        values = cut_lineage(
-            current.join(incoming, current["user_id"] == incoming["dst"], "left").select(
-                "user_id",
-                (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
-                F.col("value").alias("prev"),
-            )
+        values = base.join(incoming, base["user_id"] == incoming["dst"], "left").select(
+            "user_id",
+            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
         )
-        stats.append(
-            values.agg(
-                F.lit(r).alias("round"),
-                F.sum(F.abs(F.col("value") - F.col("prev"))).alias("l1_change"),
-                F.max(F.abs(F.col("value") - F.col("prev"))).alias("max_change"),
-                F.sum("value").alias("total"),
+        if track_changes or r % checkpoint_every == 0 or r == rounds:
+            values = cut_lineage(values)
+        if track_changes:
+            delta = values.join(previous.withColumnRenamed("value", "prev"), "user_id")
+            stats.append(
+                delta.agg(
+                    F.lit(r).alias("round"),
+                    F.sum(F.abs(F.col("value") - F.col("prev"))).alias("l1_change"),
+                    F.max(F.abs(F.col("value") - F.col("prev"))).alias("max_change"),
+                    F.sum("value").alias("total"),
+                )
             )
-        )
     trans.unpersist()
+    base.unpersist()
     final = values.select("user_id", "value")
     totals = final.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("t")).first()
     n, total = totals["n"], totals["t"]
-    scale = (n / total) if total else 0.0
     ranks = final.select("user_id", (F.col("value") * F.lit(float(n)) / F.lit(float(total or 1.0))).alias("rank"))
-    if not total:
-        ranks = final.select("user_id", F.lit(scale).alias("rank"))
     history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame(
         [], "round int, l1_change double, max_change double, total double"
     )
@@ -162,7 +171,12 @@ def vote_pairs(edges: DataFrame) -> DataFrame:
     return mirrored.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
-def label_propagation(edges: DataFrame, rounds: int = PROPAGATION_ROUNDS) -> PropagationRun:
+def label_propagation(
+    edges: DataFrame,
+    rounds: int = PROPAGATION_ROUNDS,
+    track_changes: bool = False,
+    checkpoint_every: int = CHECKPOINT_EVERY,
+) -> PropagationRun:
     """Communities by synchronous majority vote over neighbours' labels.
 
     Every user starts with its own id as label; each round every user takes the
@@ -171,33 +185,31 @@ def label_propagation(edges: DataFrame, rounds: int = PROPAGATION_ROUNDS) -> Pro
     """
     spark = edges.sparkSession
     parts = shuffle_partitions(edges)
-    pairs = vote_pairs(edges)
+    pairs = vote_pairs(edges).repartition(parts, "y").persist(StorageLevel.MEMORY_AND_DISK)
     hot = find_hot_keys(pairs, "y", weight="w", partitions=parts)
-    pairs = pairs.repartition(parts, "y").persist(StorageLevel.MEMORY_AND_DISK)
 
-    labels = cut_lineage(
-        graph_users(edges).repartition(parts, "user_id").select("user_id", F.col("user_id").alias("label"), F.col("user_id").alias("prev"))
-    )
+    # Mirrored pairs hold every user as a voter x.
+    users = pairs.select(F.col("x").alias("user_id")).distinct()
+    labels = cut_lineage(users.repartition(parts, "user_id").select("user_id", F.col("user_id").alias("label")))
     stats = []
     for r in range(1, rounds + 1):
-        current = labels.select("user_id", "label")
-        votes = split_join(pairs, current, "y", "user_id", hot)
+        previous = labels
+        votes = split_join(pairs, previous, "y", "user_id", hot)
         tally = votes.groupBy("x", "label").agg(F.sum("w").alias("n"))
+        # Every user is an endpoint of some edge, so every user receives votes.
         best = tally.groupBy("x").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"))
-        labels = cut_lineage(
-            current.join(best, current["user_id"] == best["x"], "left").select(
-                "user_id",
-                F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
-                F.col("label").alias("prev"),
-            )
-        )
-        stats.append(
-            labels.agg(
-                F.lit(r).alias("round"),
-                F.count_if(F.col("label") != F.col("prev")).alias("changed"),
-                F.count_distinct("label").alias("communities"),
+        labels = best.select(F.col("x").alias("user_id"), F.col("b.label").alias("label"))
+        if track_changes or r % checkpoint_every == 0 or r == rounds:
+            labels = cut_lineage(labels)
+        if track_changes:
+            moved = labels.join(previous.withColumnRenamed("label", "prev"), "user_id")
+            stats.append(
+                moved.agg(
+                    F.lit(r).alias("round"),
+                    F.count_if(F.col("label") != F.col("prev")).alias("changed"),
+                    F.count_distinct("label").alias("communities"),
+                )
             )
-        )
     pairs.unpersist()
     history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame([], "round int, changed bigint, communities bigint")
     return PropagationRun(

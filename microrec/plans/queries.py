@@ -168,7 +168,7 @@ def pagerank(spark: SparkSession, tables_dir: str, rounds: int = graph.PAGERANK_
 
 
 def pagerank_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.pagerank(Tables(spark, tables_dir).edges()).rounds
+    return graph.pagerank(Tables(spark, tables_dir).edges(), track_changes=True).rounds
 
 
 def influential_users(spark: SparkSession, tables_dir: str, n: int = users.INFLUENTIAL_COUNT) -> DataFrame:
@@ -191,7 +191,7 @@ def label_propagation(spark: SparkSession, tables_dir: str, rounds: int = graph.
 
 
 def label_changes_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.label_propagation(Tables(spark, tables_dir).edges()).rounds
+    return graph.label_propagation(Tables(spark, tables_dir).edges(), track_changes=True).rounds
 
 
 def user_community(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
@@ -249,3 +249,16 @@ def export_related_users(spark: SparkSession, tables_dir: str, user_id: int = US
 
 def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_posts(Tables(spark, tables_dir).post_lines())
+
+
+def post_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return content.post_neighbours(Tables(spark, tables_dir).post_topics())
+
+
+def recommend_posts_all_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return content.recommend_posts_all_readers(t.post_topics(), t.seeds(), t.posts())
+
+
+def topic_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return content.topic_top_posts(Tables(spark, tables_dir).post_topics())

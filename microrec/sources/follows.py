@@ -15,43 +15,49 @@ repeat and self-follows stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microrec.functions.text import integer, integer_issue, strip_trailing, trim_control
 
 
-def _fields(line: Column) -> tuple[Column, Column, Column]:
-    parts = F.split(strip_trailing(line, " "), " ", 3)
-    first = trim_control(F.try_element_at(parts, F.lit(1)))
-    second = trim_control(F.try_element_at(parts, F.lit(2)))
-    return F.size(parts), first, second
+def _fields(lines: DataFrame) -> DataFrame:
+    """Split once, then trim once: ``line, n, a, b`` (number of fields, first two fields).
+
+    Separate projections keep each regular expression evaluated once per line;
+    Catalyst does not inline an expensive expression into several consumers.
+    """
+    parts = lines.select("line", F.split(strip_trailing(F.col("line"), " "), " ", 3).alias("p"))
+    return parts.select(
+        "line",
+        F.size("p").alias("n"),
+        trim_control(F.try_element_at("p", F.lit(1))).alias("a"),
+        trim_control(F.try_element_at("p", F.lit(2))).alias("b"),
+    )
 
 
 def parse_follow_lines(lines: DataFrame) -> DataFrame:
     """Parse every line: ``line, src, dst, reason`` (reason NULL for a good line)."""
-    n, first, second = _fields(F.col("line"))
+    f = _fields(lines)
     reason = (
         F.when(F.col("line") == "", F.lit("empty line"))
-        .when(n < 2, F.lit("too few fields"))
-        .otherwise(F.coalesce(integer_issue(first, "src"), integer_issue(second, "dst")))
+        .when(F.col("n") < 2, F.lit("too few fields"))
+        .otherwise(F.coalesce(integer_issue(F.col("a"), "src"), integer_issue(F.col("b"), "dst")))
     )
-    return lines.select(
+    checked = f.select("line", "n", "a", "b", reason.alias("reason"))
+    return checked.select(
         "line",
-        F.when(reason.isNull(), integer(first)).alias("src"),
-        F.when(reason.isNull(), integer(second)).alias("dst"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), integer(F.col("a"))).alias("src"),
+        F.when(F.col("reason").isNull(), integer(F.col("b"))).alias("dst"),
+        "reason",
     )
 
 
 def read_follows(lines: DataFrame) -> DataFrame:
     """Well-formed lines as edges ``(src bigint, dst bigint)``, one per line."""
-    n, first, second = _fields(F.col("line"))
-    src, dst = integer(first), integer(second)
-    return lines.select(
-        F.when(n >= 2, src).alias("src"),
-        F.when(n >= 2, dst).alias("dst"),
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    f = _fields(lines).where(F.col("n") >= 2)
+    typed = f.select(integer(F.col("a")).alias("src"), integer(F.col("b")).alias("dst"))
+    return typed.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def malformed_follow_lines(lines: DataFrame) -> DataFrame:

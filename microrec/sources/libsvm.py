@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from microrec.functions.text import DOUBLE_EXACT, trim_control, whole_number, whole_number_issue
 
 _NUMBER_BODY = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-_TERM_TOKEN = rf"^[+]?[0-9]{{1,10}}:{_NUMBER_BODY}$"
+_TERM_TOKEN = rf"^[+]?[0-9]{{1,10}}:{_NUMBER_BODY}\z"
 _INT_MAX = 2**31 - 1
 
 

@@ -23,30 +23,28 @@ from microrec.functions.text import strip_trailing, trim_control, whole_number,
 POSTS_COLUMNS = ("post_id", "content")
 
 
-def _fields(line: Column) -> tuple[Column, Column]:
-    parts = F.split(strip_trailing(line, "\t"), "\t", 3)
-    id_field = trim_control(F.try_element_at(parts, F.lit(1)))
-    content = trim_control(F.try_element_at(parts, F.lit(2)))
-    return id_field, content
+def _fields(lines: DataFrame) -> DataFrame:
+    """Split once, then trim once: ``line, id_text, content`` (staged so each regex runs once)."""
+    parts = lines.select("line", F.split(strip_trailing(F.col("line"), "\t"), "\t", 3).alias("p"))
+    return parts.select(
+        "line",
+        trim_control(F.try_element_at("p", F.lit(1))).alias("id_text"),
+        trim_control(F.try_element_at("p", F.lit(2))).alias("content"),
+    )
 
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """Parse every line: ``line, post_id, content, reason`` (reason NULL for a good line)."""
-    id_field, content = _fields(F.col("line"))
-    reason = F.when(trim_control(F.col("line")) == "", F.lit("empty line")).otherwise(whole_number_issue(id_field))
-    return lines.select(
-        "line",
-        whole_number(id_field).alias("post_id"),
-        content.alias("content"),
-        reason.alias("reason"),
-    )
+    f = _fields(lines)
+    reason = F.when(trim_control(F.col("line")) == "", F.lit("empty line")).otherwise(whole_number_issue(F.col("id_text")))
+    return f.select("line", whole_number(F.col("id_text")).alias("post_id"), "content", reason.alias("reason"))
 
 
 def read_posts(lines: DataFrame) -> DataFrame:
     """Well-formed lines as posts ``(post_id, content)``; repeated lines and ids all stay."""
-    id_field, content = _fields(F.col("line"))
-    post_id = whole_number(id_field)
-    return lines.select(post_id.alias("post_id"), content.alias("content")).where(F.col("post_id").isNotNull())
+    f = _fields(lines)
+    typed = f.select(whole_number(F.col("id_text")).alias("post_id"), "content")
+    return typed.where(F.col("post_id").isNotNull())
 
 
 def malformed_post_lines(lines: DataFrame) -> DataFrame:
