@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microrec.operators import content, graph, users
+import hashlib
+
+from microrec.operators import content, graph, topics, users
 from microrec.plans import jobs
 from microrec.plans.catalog import Tables
-from microrec.session import scratch_path
+from microrec.session import path_exists, scratch_path, workspace_path
 from microrec.sources import sinks
 from microrec.sources.follows import malformed_follow_lines
 from microrec.sources.libsvm import malformed_term_count_lines, read_term_vectors as _read_term_vectors
@@ -262,3 +264,80 @@ def recommend_posts_all_readers(spark: SparkSession, tables_dir: str) -> DataFra
 
 def topic_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return content.topic_top_posts(Tables(spark, tables_dir).post_topics())
+
+
+# ------------------------------------------------------------------ topic model
+
+
+def _topic_workspace(spark: SparkSession, tables_dir: str) -> str:
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return workspace_path(spark, f"topics-{digest}")
+
+
+def _train(spark: SparkSession, tables_dir: str) -> topics.TrainedTopics:
+    ws = _topic_workspace(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    return topics.train_topics(spark, t.term_vectors(), ws, f"{ws}/model", f"{ws}/post_topics", mode="overwrite")
+
+
+def _stored_model(spark: SparkSession, tables_dir: str) -> str:
+    """Workspace of the topic model fitted on these tables, fitting it if none is stored yet."""
+    ws = _topic_workspace(spark, tables_dir)
+    if not path_exists(spark, f"{ws}/post_topics/_SUCCESS"):
+        _train(spark, tables_dir)
+    return ws
+
+
+def train_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the 50-topic model on every term line; store model, quality, topics and mixtures."""
+    return _train(spark, tables_dir).post_topics.select("post_id", "topics")
+
+
+def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary of the fitted model: ``(topics, vocabulary, documents, log_likelihood)``."""
+    ws = _stored_model(spark, tables_dir)
+    model = topics.load_topic_model(f"{ws}/model")
+    quality = spark.read.parquet(f"{ws}/quality").first()
+    docs = spark.read.parquet(f"{ws}/post_topics").count()
+    return spark.createDataFrame(
+        [(int(model.getK()), int(model.vocabSize()), int(docs), float(quality["log_likelihood"]))],
+        "topics int, vocabulary int, documents bigint, log_likelihood double",
+    )
+
+
+def topic_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_stored_model(spark, tables_dir)}/quality")
+
+
+def describe_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_stored_model(spark, tables_dir)}/topics")
+
+
+def save_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fitted model in a new place and report what the reloaded copy holds."""
+    ws = _stored_model(spark, tables_dir)
+    model = topics.load_topic_model(f"{ws}/model")
+    target = scratch_path(spark, "topic-model")
+    topics.save_topic_model(model, target)
+    again = topics.load_topic_model(target)
+    return spark.createDataFrame(
+        [(int(again.getK()), int(again.vocabSize()), float(again.estimatedDocConcentration().toArray().mean()))],
+        "topics int, vocabulary int, doc_concentration double",
+    )
+
+
+def infer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mixtures of every term line from the stored model, reloaded; its width fixes the vectors'."""
+    ws = _stored_model(spark, tables_dir)
+    model = topics.load_topic_model(f"{ws}/model")
+    corpus, _ = topics.prepare_corpus(spark, Tables(spark, tables_dir).term_vectors(), scratch_path(spark, "corpus"), model.vocabSize())
+    return topics.infer_topics(model, corpus)
+
+
+def recommend_from_counts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
+    """Recommend from freshly fitted mixtures instead of the stored topic table."""
+    ws = _stored_model(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    fresh = spark.read.parquet(f"{ws}/post_topics").select("post_id", "topics")
+    recs = content.recommend_posts(fresh, _reader(t, reader_id), t.posts(), k, reader_id)
+    return recs.select("post_id", "cosine", "content")
