@@ -23,6 +23,8 @@ from microrec.sources.libsvm import malformed_term_count_lines, read_term_vector
 from microrec.sources.libsvm import read_seeds as _read_seeds
 from microrec.sources.posts import malformed_post_lines, post_line_quality as _post_line_quality
 from microrec.sources.posts import read_posts
+from microrec.streaming import counts, inference, ingest, scoring
+from microrec.streaming.common import read_appended, run_until_caught_up
 
 READER = content.DEFAULT_READER
 USER = users.DEFAULT_USER
@@ -341,3 +343,53 @@ def recommend_from_counts(spark: SparkSession, tables_dir: str, reader_id: int =
     fresh = spark.read.parquet(f"{ws}/post_topics").select("post_id", "topics")
     recs = content.recommend_posts(fresh, _reader(t, reader_id), t.posts(), k, reader_id)
     return recs.select("post_id", "cosine", "content")
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> dict[str, str]:
+    base = scratch_path(spark, name)
+    return {k: f"{base}/{k}" for k in ("table", "quarantine", "checkpoint", "work")}
+
+
+def stream_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the post lines into a posts table and return it once caught up."""
+    d = _stream_dirs(spark, "stream-posts")
+    q = ingest.start_ingest_posts(spark, tables_dir, d["table"], d["quarantine"], d["checkpoint"], pattern="post_lines.parquet")
+    run_until_caught_up(q)
+    return read_appended(spark, d["table"], ingest.POSTS_SCHEMA)
+
+
+def stream_ingest_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = _stream_dirs(spark, "stream-follows")
+    q = ingest.start_ingest_follows(spark, tables_dir, d["table"], d["quarantine"], d["checkpoint"], pattern="follow_lines.parquet")
+    run_until_caught_up(q)
+    return read_appended(spark, d["table"], ingest.EDGES_SCHEMA)
+
+
+def stream_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = _stream_dirs(spark, "stream-counts")
+    q = counts.start_follower_counts(spark, tables_dir, d["table"], d["checkpoint"], pattern="follow_lines.parquet")
+    run_until_caught_up(q)
+    return counts.current_counts(spark, d["table"])
+
+
+def stream_score_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    seeds = _reader(t, reader_id)
+    profile, _ = content.profile_vector(t.post_topics(), seeds, reader_id)
+    d = _stream_dirs(spark, "stream-scores")
+    q = scoring.start_top_posts(spark, tables_dir, profile, seeds, d["table"], d["checkpoint"], k, pattern="post_topics.parquet")
+    run_until_caught_up(q)
+    return scoring.current_top(spark, d["table"])
+
+
+def stream_infer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _stored_model(spark, tables_dir)
+    d = _stream_dirs(spark, "stream-infer")
+    q = inference.start_infer_topics(
+        spark, tables_dir, f"{ws}/model", d["table"], d["checkpoint"], d["work"], pattern="term_count_lines.parquet"
+    )
+    run_until_caught_up(q)
+    return read_appended(spark, d["table"], inference.MIXTURES_SCHEMA)

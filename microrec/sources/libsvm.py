@@ -89,7 +89,7 @@ def vector_width(term_vectors: DataFrame) -> int:
     return 0 if row is None or row["w"] is None else int(row["w"]) + 1
 
 
-def to_sparse_vectors(spark: SparkSession, term_vectors: DataFrame, width: int, path: str) -> DataFrame:
+def to_sparse_vectors(spark: SparkSession, term_vectors: DataFrame, width: int, path: str, mode: str = "error") -> DataFrame:
     """Store term vectors as MLlib sparse vectors at ``path`` and read them back.
 
     MLlib stores a vector as ``struct<type, size, indices, values>``; writing that
@@ -110,7 +110,7 @@ def to_sparse_vectors(spark: SparkSession, term_vectors: DataFrame, width: int,
             F.when(too_wide, fail.cast("bigint")).otherwise(F.col("post_id")).alias("post_id"),
             features.alias("features"),
         )
-        .write.mode("error")
+        .write.mode(mode)
         .parquet(path)
     )
     schema = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("features", VectorUDT())])
