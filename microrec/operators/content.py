@@ -293,3 +293,109 @@ def topic_top_posts(post_topics: DataFrame, k: int = TOPIC_EXAMPLES) -> DataFram
         merged, ["topic"], [F.desc("weight"), F.asc("post_id")], k, salt_cols=["post_id", "vh"]
     )
     return top.select("topic", "position", "post_id", "weight")
+
+
+# ------------------------------------------------------------ approximate searches
+
+PROBES = 3
+
+
+def _top_positions(col: str, m: int):
+    """Positions of the m largest positive values of an array column."""
+    ranked = F.sort_array(F.transform(col, lambda w, i: F.struct(w.alias("w"), i.alias("p"))), asc=False)
+    return F.transform(F.filter(F.slice(ranked, 1, m), lambda s: s["w"] > 0), lambda s: s["p"])
+
+
+def approx_post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
+    """Ten similar posts per post from a multi-probe topic-bucket search.
+
+    Every distinct non-zero row is filed under its dominant topic.  A row looks
+    for neighbours only among the rows filed under its ``probes`` heaviest topics,
+    scored exactly by the blocked search.  Cost falls from all pairs to roughly
+    ``probes / topics`` of them; lists may miss neighbours filed elsewhere.
+    """
+    rows = distinct_rows(post_topics).where(~is_all_zero(F.col("topics")))
+    queries = rows.select(
+        F.col("post_id").alias("qkey"),
+        F.xxhash64("topics").alias("qtag"),
+        F.col("topics").alias("qvec"),
+        F.explode(_top_positions("topics", probes)).alias("bucket"),
+    )
+    items = rows.select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"), argmax(F.col("topics")).alias("bucket"))
+    matches = top_k_matches(queries, items, k, exclude_same_key=True, bucket="bucket")
+    return matches.select(
+        F.col("qkey").alias("post_id"), "position", F.col("ikey").alias("neighbour_id"), F.col("score").alias("cosine")
+    )
+
+
+def build_topic_index(post_topics: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Store distinct topic rows filed by dominant topic, with per-bucket score bounds.
+
+    Rows go to ``<path>/rows`` partitioned by ``bucket`` (all-zero rows under -1);
+    ``<path>/bounds`` holds, per bucket, its row count and the element-wise maximum
+    of its unit-length vectors.  Returns the bounds.
+    """
+    rows = distinct_rows(post_topics).select(
+        "post_id", "topics", F.coalesce(argmax(F.col("topics")), F.lit(-1)).alias("bucket")
+    )
+    rows.write.mode(mode).partitionBy("bucket").parquet(f"{path}/rows")
+    stored = rows.sparkSession.read.parquet(f"{path}/rows")
+    unit = F.transform("topics", lambda x: x / F.sqrt(F.aggregate("topics", F.lit(0.0), lambda a, v: a + v * v)))
+    bounds = (
+        stored.where(F.col("bucket") >= 0)
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("rows"), vector_to_array(Summarizer.max(array_to_vector(unit))).alias("upper"))
+    )
+    zero = stored.where(F.col("bucket") < 0).groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).select(
+        "bucket", "rows", F.lit(None).cast("array<double>").alias("upper")
+    )
+    bounds.unionByName(zero).write.mode(mode).parquet(f"{path}/bounds")
+    return rows.sparkSession.read.parquet(f"{path}/bounds")
+
+
+def approx_top_posts(
+    index_path: str, profile: list[float], reader_seeds: DataFrame, k: int = DEFAULT_K, slack: float = 0.0
+) -> DataFrame:
+    """Top k posts for a profile from the topic index, reading only promising buckets.
+
+    For non-negative vectors, ``upper · p / |p|`` bounds the cosine of every row in a
+    bucket.  Buckets are read best bound first until they hold enough rows for k
+    results; then every bucket whose bound reaches the k-th score found (plus
+    ``slack``) is read as well.  With ``slack = 0`` the answer equals the exact one;
+    a positive slack skips more buckets and can lose at most ``slack`` on the k-th
+    score.  Bucket filters prune whole partitions of the stored index.
+    """
+    import numpy as np
+
+    spark = reader_seeds.sparkSession
+    p = np.asarray(profile, dtype=float)
+    pnorm = float(np.linalg.norm(p))
+    rows = spark.read.parquet(f"{index_path}/rows")
+    bounds = spark.read.parquet(f"{index_path}/bounds").collect()  # one row per topic: bounded
+    seed_ids = reader_seeds.select("post_id").distinct()
+
+    def scan(buckets):
+        part = rows.where(F.col("bucket").isin(list(buckets))).join(seed_ids, "post_id", "left_anti")
+        return part.select("post_id", cosine_to_constant(F.col("topics"), profile).alias("cosine"))
+
+    if pnorm == 0 or (p < 0).any():
+        chosen = [b["bucket"] for b in bounds]
+        return top_posts(scan(chosen), k)
+    scored_buckets = sorted(
+        ((float(np.dot(np.asarray(b["upper"]), p)) / pnorm, b["bucket"], b["rows"]) for b in bounds if b["upper"] is not None),
+        reverse=True,
+    )
+    first, held = [], 0
+    need = k + len(seed_ids.limit(10 * k + 1).collect())
+    for bound, bucket, count in scored_buckets:
+        if held >= need:
+            break
+        first.append(bucket)
+        held += count
+    found = top_posts(scan(first), k).collect() if first else []
+    if len(found) >= k:
+        kth = found[-1]["cosine"]
+        rest = [b for bound, b, _ in scored_buckets if b not in first and bound >= kth + slack - 1e-12]
+    else:
+        rest = [b["bucket"] for b in bounds if b["bucket"] not in first]
+    return top_posts(scan(first + rest), k) if rest else top_posts(scan(first), k)

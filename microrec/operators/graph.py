@@ -69,6 +69,7 @@ class PageRankRun:
     ranks: DataFrame  # user_id, rank (scaled to sum to N)
     values: DataFrame  # user_id, value (after the last round, unscaled)
     rounds: DataFrame  # round, l1_change, max_change, total
+    previous: DataFrame | None = None  # user_id, value before the last round
 
 
 def transition_edges(edges: DataFrame) -> DataFrame:
@@ -85,6 +86,7 @@ def pagerank(
     users: DataFrame | None = None,
     track_changes: bool = False,
     checkpoint_every: int = CHECKPOINT_EVERY,
+    keep_previous: bool = False,
 ) -> PageRankRun:
     """PageRank of a multigraph for exactly ``rounds`` rounds, values starting at 1.
 
@@ -118,7 +120,7 @@ def pagerank(
             "user_id",
             (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
         )
-        if track_changes or r % checkpoint_every == 0 or r == rounds:
+        if track_changes or keep_previous or r % checkpoint_every == 0 or r == rounds:
             values = cut_lineage(values)
         if track_changes:
             delta = values.join(previous.withColumnRenamed("value", "prev"), "user_id")
@@ -139,7 +141,12 @@ def pagerank(
     history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame(
         [], "round int, l1_change double, max_change double, total double"
     )
-    return PageRankRun(ranks=ranks, values=final, rounds=history.select(F.col("round").cast("int"), "l1_change", "max_change", "total"))
+    return PageRankRun(
+        ranks=ranks,
+        values=final,
+        rounds=history.select(F.col("round").cast("int"), "l1_change", "max_change", "total"),
+        previous=previous.select("user_id", "value") if keep_previous and rounds > 0 else None,
+    )
 
 
 # ------------------------------------------------------------------ label propagation

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from microrec.sources.follows import read_follows
 from microrec.sources.libsvm import read_seeds, read_term_vectors
-from microrec.sources.lines import read_lines
+from microrec.sources.lines import read_lines, spread
 from microrec.sources.posts import read_posts
 from microrec.sources.topic_vectors import as_topic_table
 
@@ -47,7 +47,7 @@ class Tables:
         )
 
     def post_topics(self) -> DataFrame:
-        return as_topic_table(self.spark.read.parquet(self.path("post_topics")))
+        return spread(as_topic_table(self.spark.read.parquet(self.path("post_topics"))))
 
     # parsed views
     def edges(self) -> DataFrame:

@@ -16,15 +16,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from microrec.operators import content, graph, topics, users
 from microrec.session import path_exists
 from microrec.sources import sinks
-from microrec.sources.follows import malformed_follow_lines, read_follows
+from microrec.sources.follows import parse_follow_lines
 from microrec.sources.libsvm import read_seeds, read_term_vectors
 from microrec.sources.lines import read_lines
-from microrec.sources.posts import malformed_post_lines, read_posts
+from microrec.sources.posts import parse_post_lines
 from microrec.sources.topic_vectors import read_topic_vectors
 
 
@@ -42,12 +44,36 @@ def ingest_posts(spark: SparkSession, lines_path: str, table_path: str, quaranti
     """
     if mode == "error" and path_exists(spark, table_path):
         raise FileExistsError(f"posts table already exists: {table_path}")
-    lines = read_lines(spark, lines_path)
-    sinks.write_table(read_posts(lines), table_path, mode)
-    sinks.write_table(malformed_post_lines(lines), quarantine_path, mode)
+    parsed = _parsed_once(parse_post_lines(read_lines(spark, lines_path)))
+    try:
+        sinks.write_table(parsed.where("reason IS NULL").select("post_id", "content"), table_path, mode)
+        sinks.write_table(parsed.where("reason IS NOT NULL").select("line", "reason"), quarantine_path, mode)
+    finally:
+        parsed.unpersist()
     return JobOutput(spark.read.parquet(table_path), spark.read.parquet(quarantine_path))
 
 
+def _parsed_once(parsed: DataFrame) -> DataFrame:
+    """Keep one parse of an input for both its good rows and its quarantine.
+
+    Raw text is kept only for malformed lines, so the persisted copy is the typed
+    table plus the (small) rejects.
+    """
+    slim = parsed.select(
+        *[c for c in parsed.columns if c not in ("line", "reason")],
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
+    )
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def parse_follows_with_quarantine(spark: SparkSession, follow_lines_path: str, quarantine_path: str) -> DataFrame:
+    """Parse follow lines once, write the malformed ones aside and return the persisted edges."""
+    parsed = _parsed_once(parse_follow_lines(read_lines(spark, follow_lines_path)))
+    sinks.write_table(parsed.where("reason IS NOT NULL").select("line", "reason"), quarantine_path)
+    return parsed.where("reason IS NULL").select("src", "dst")
+
+
 def train_topics_job(
     spark: SparkSession,
     term_lines_path: str,
@@ -94,9 +120,8 @@ def influential_users_job(
     reset: float = graph.PAGERANK_RESET,
 ) -> JobOutput:
     """Rank users by PageRank and write ``<id> has rank: <rank>`` for the n best."""
-    lines = read_lines(spark, follow_lines_path)
-    sinks.write_table(malformed_follow_lines(lines), quarantine_path)
-    run = graph.pagerank(read_follows(lines), rounds, reset)
+    edges = parse_follows_with_quarantine(spark, follow_lines_path, quarantine_path)
+    run = graph.pagerank(edges, rounds, reset)
     top = users.top_users(run.ranks, n)
     sinks.write_report(sinks.influencer_lines(top), report_path)
     return JobOutput(top, spark.read.parquet(quarantine_path))
@@ -115,9 +140,7 @@ def related_users_job(
 
     Fails naming the user when the user is at no end of any valid edge.
     """
-    lines = read_lines(spark, follow_lines_path)
-    sinks.write_table(malformed_follow_lines(lines), quarantine_path)
-    edges = read_follows(lines)
+    edges = parse_follows_with_quarantine(spark, follow_lines_path, quarantine_path)
     run = graph.label_propagation(edges, rounds)
     related = users.related_users(edges, run.communities, user_id, exclude_followed)
     sinks.write_report(sinks.related_user_lines(related), report_path)

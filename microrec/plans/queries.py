@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 import hashlib
 
-from microrec.operators import content, graph, topics, users
+from microrec.operators import approx, content, graph, topics, users
 from microrec.plans import jobs
 from microrec.plans.catalog import Tables
-from microrec.session import path_exists, scratch_path, workspace_path
+from microrec.session import cut_lineage, path_exists, scratch_path, workspace_path
 from microrec.sources import sinks
 from microrec.sources.follows import malformed_follow_lines
 from microrec.sources.libsvm import malformed_term_count_lines, read_term_vectors as _read_term_vectors
@@ -221,15 +221,20 @@ def community_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.community_sizes(graph.label_propagation(Tables(spark, tables_dir).edges()).communities)
 
 
+def _typed_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the follow lines once and keep the typed edges for several graph passes."""
+    return cut_lineage(Tables(spark, tables_dir).edges())
+
+
 def community_influencers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = Tables(spark, tables_dir).edges()
+    edges = _typed_edges(spark, tables_dir)
     communities = graph.label_propagation(edges).communities
     ranks = graph.pagerank(edges).ranks
     return users.community_influencers(communities, ranks)
 
 
 def suggest_follows(spark: SparkSession, tables_dir: str, user_id: int = USER, k: int = users.SUGGESTION_COUNT) -> DataFrame:
-    edges = Tables(spark, tables_dir).edges()
+    edges = _typed_edges(spark, tables_dir)
     communities = graph.label_propagation(edges).communities
     ranks = graph.pagerank(edges).ranks
     return users.suggest_follows(edges, communities, ranks, user_id, k)
@@ -244,7 +249,7 @@ def related_users(spark: SparkSession, tables_dir: str, user_id: int = USER, exc
 
 
 def export_related_users(spark: SparkSession, tables_dir: str, user_id: int = USER) -> DataFrame:
-    edges = Tables(spark, tables_dir).edges()
+    edges = _typed_edges(spark, tables_dir)
     communities = graph.label_propagation(edges).communities
     lines = sinks.related_user_lines(users.related_users(edges, communities, user_id, True))
     sinks.write_report(lines, scratch_path(spark, "related-users-report"))
@@ -393,3 +398,37 @@ def stream_infer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_until_caught_up(q)
     return read_appended(spark, d["table"], inference.MIXTURES_SCHEMA)
+
+
+# ------------------------------------------------------------------ approximate answers
+
+
+def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.graph_size(Tables(spark, tables_dir).edges())
+
+
+def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.follower_quantiles(Tables(spark, tables_dir).edges())
+
+
+def approx_top_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavily_followed(Tables(spark, tables_dir).edges())
+
+
+def approx_influential_users(spark: SparkSession, tables_dir: str, n: int = users.INFLUENTIAL_COUNT) -> DataFrame:
+    return users.top_users(approx.approximate_pagerank(Tables(spark, tables_dir).edges()), n)
+
+
+def approx_post_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return content.approx_post_neighbours(Tables(spark, tables_dir).post_topics())
+
+
+def approx_recommend_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
+    """Top k posts for one reader from the bucketed topic index (built once per application)."""
+    t = Tables(spark, tables_dir)
+    seeds = _reader(t, reader_id)
+    profile, _ = content.profile_vector(t.post_topics(), seeds, reader_id)
+    ws = _topic_workspace(spark, tables_dir) + "-index"
+    if not path_exists(spark, f"{ws}/bounds/_SUCCESS"):
+        content.build_topic_index(t.post_topics(), ws, mode="overwrite")
+    return content.approx_top_posts(ws, profile, seeds, k)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microrec.functions.text import integer, integer_issue, strip_trailing, trim_control
+from microrec.sources.lines import keep_where
 
 
 def _fields(lines: DataFrame) -> DataFrame:
@@ -55,11 +56,15 @@ def parse_follow_lines(lines: DataFrame) -> DataFrame:
 
 def read_follows(lines: DataFrame) -> DataFrame:
     """Well-formed lines as edges ``(src bigint, dst bigint)``, one per line."""
-    f = _fields(lines).where(F.col("n") >= 2)
-    typed = f.select(integer(F.col("a")).alias("src"), integer(F.col("b")).alias("dst"))
-    return typed.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    f = _fields(lines)
+    typed = f.select(
+        F.when(F.col("n") >= 2, integer(F.col("a"))).alias("src"),
+        F.when(F.col("n") >= 2, integer(F.col("b"))).alias("dst"),
+    )
+    return keep_where(typed, F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def malformed_follow_lines(lines: DataFrame) -> DataFrame:
     """Every line that is not a valid edge, unchanged, with the reason: ``(line, reason)``."""
-    return parse_follow_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+    parsed = parse_follow_lines(lines).select("line", "reason")
+    return keep_where(parsed, F.col("reason").isNotNull())

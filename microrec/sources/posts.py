@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microrec.functions.text import strip_trailing, trim_control, whole_number, whole_number_issue
+from microrec.sources.lines import keep_where
 
 POSTS_COLUMNS = ("post_id", "content")
 
@@ -44,12 +45,13 @@ def read_posts(lines: DataFrame) -> DataFrame:
     """Well-formed lines as posts ``(post_id, content)``; repeated lines and ids all stay."""
     f = _fields(lines)
     typed = f.select(whole_number(F.col("id_text")).alias("post_id"), "content")
-    return typed.where(F.col("post_id").isNotNull())
+    return keep_where(typed, F.col("post_id").isNotNull())
 
 
 def malformed_post_lines(lines: DataFrame) -> DataFrame:
     """Every line that cannot become a post, unchanged, with the reason: ``(line, reason)``."""
-    return parse_post_lines(lines).where(F.col("reason").isNotNull()).select("line", "reason")
+    parsed = parse_post_lines(lines).select("line", "reason")
+    return keep_where(parsed, F.col("reason").isNotNull())
 
 
 def post_line_quality(lines: DataFrame) -> DataFrame:
