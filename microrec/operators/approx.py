@@ -121,23 +121,59 @@ def heavily_followed(edges: DataFrame, share: float = 0.005, error: float = 0.00
 
 
 def approximate_pagerank(
-    edges: DataFrame, rounds: int = graph.PAGERANK_ROUNDS, computed_rounds: int = 15, reset: float = graph.PAGERANK_RESET
+    edges: DataFrame,
+    rounds: int = graph.PAGERANK_ROUNDS,
+    reset: float = graph.PAGERANK_RESET,
+    min_rounds: int = 8,
+    tolerance: float = 0.001,
+    watch: int = 22,
 ) -> DataFrame:
-    """Estimated PageRank ``(user_id, rank)`` from ``computed_rounds`` of ``rounds``.
-
-    The remaining rounds are estimated geometrically: the last change is assumed
-    to shrink by the ratio of the last two total changes each further round
-    (Aitken-style tail).  Ranks are scaled to sum to N as in :func:`graph.pagerank`.
+    """Estimated PageRank ``(user_id, rank)`` after at most ``rounds`` rounds.
+
+    After each round the remaining rounds are estimated geometrically: the last
+    change is assumed to shrink by the ratio of the last two total changes each
+    further round.  Iteration stops once the estimates of the ``watch`` best users
+    moved by less than ``tolerance`` (relative) since the previous round; if they
+    never settle, all ``rounds`` rounds run and the result is exact.  Each check
+    reads the user values, never the edges.
     """
-    if computed_rounds >= rounds:
-        return graph.pagerank(edges, rounds, reset).ranks
-    run = graph.pagerank(edges, computed_rounds, reset, track_changes=True, keep_previous=True)
-    history = {r["round"]: r["l1_change"] for r in run.rounds.collect()}
-    last, before = history.get(computed_rounds, 0.0), history.get(computed_rounds - 1, 0.0)
-    ratio = min(last / before, 0.999) if before else 0.0
-    tail = sum(ratio**j for j in range(1, rounds - computed_rounds + 1))
-    est = run.values.join(run.previous.withColumnRenamed("value", "prev"), "user_id").select(
-        "user_id", (F.col("value") + (F.col("value") - F.col("prev")) * F.lit(tail)).alias("value")
-    )
-    totals = est.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("t")).first()
-    return est.select("user_id", (F.col("value") * F.lit(float(totals["n"])) / F.lit(float(totals["t"]))).alias("rank"))
+    history: list[graph.PageRankRound] = []
+    estimate = None
+    users = None
+    steps = graph.pagerank_rounds(edges, reset, checkpoint_every=1)
+    for step in steps:
+        if history:
+            moved = step.values.join(history[-1].values.withColumnRenamed("value", "prev"), "user_id").agg(
+                F.sum("value").alias("t"), F.sum(F.abs(F.col("value") - F.col("prev"))).alias("l1"), F.count(F.lit(1)).alias("n")
+            ).first()
+            step.total, step.l1_change, users = moved["t"], moved["l1"], moved["n"]
+        history = (history + [step])[-3:]
+        if step.round >= rounds:
+            estimate = graph.scale_ranks(step.values)
+            break
+        if step.round < max(min_rounds, 3):
+            continue
+        now, before, older = history[-1], history[-2], history[-3]
+        current = _extrapolate(now, before, users, rounds)
+        previous = _extrapolate(before, older, users, rounds)
+        if _settled(current, previous, watch, tolerance):
+            estimate = current
+            break
+    steps.close()
+    return estimate
+
+
+def _extrapolate(now: "graph.PageRankRound", before: "graph.PageRankRound", users: int, rounds: int) -> DataFrame:
+    ratio = min(now.l1_change / before.l1_change, 0.999) if before.l1_change else 0.0
+    tail = sum(ratio**j for j in range(1, rounds - now.round + 1))
+    joined = now.values.join(before.values.withColumnRenamed("value", "prev"), "user_id")
+    est = joined.select("user_id", (F.col("value") + (F.col("value") - F.col("prev")) * F.lit(tail)).alias("value"))
+    total = now.total + (now.total - before.total) * tail
+    return est.select("user_id", (F.col("value") * F.lit(float(users)) / F.lit(float(total))).alias("rank"))
+
+
+def _settled(current: DataFrame, previous: DataFrame, watch: int, tolerance: float) -> bool:
+    top = current.orderBy(F.desc("rank"), F.asc("user_id")).limit(watch).collect()
+    ids = [r["user_id"] for r in top]
+    before = {r["user_id"]: r["rank"] for r in previous.where(F.col("user_id").isin(ids)).collect()}
+    return all(u in before and abs(r - before[u]) <= tolerance * abs(r) for u, r in ((x["user_id"], x["rank"]) for x in top))

@@ -69,7 +69,6 @@ class PageRankRun:
     ranks: DataFrame  # user_id, rank (scaled to sum to N)
     values: DataFrame  # user_id, value (after the last round, unscaled)
     rounds: DataFrame  # round, l1_change, max_change, total
-    previous: DataFrame | None = None  # user_id, value before the last round
 
 
 def transition_edges(edges: DataFrame) -> DataFrame:
@@ -79,6 +78,67 @@ def transition_edges(edges: DataFrame) -> DataFrame:
     return pairs.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("w"))
 
 
+@dataclass
+class PageRankRound:
+    """Values after one round: ``values`` (user_id, value) and their sum."""
+
+    round: int
+    values: DataFrame
+    total: float | None = None
+    l1_change: float | None = None
+
+
+def pagerank_rounds(
+    edges: DataFrame,
+    reset: float = PAGERANK_RESET,
+    checkpoint_every: int = CHECKPOINT_EVERY,
+    users: DataFrame | None = None,
+):
+    """Yield PageRank values round after round (values start at 1), without end.
+
+    The weighted edge list is built once, partitioned by source and persisted; hot
+    sources are served by a broadcast join.  Values are checkpointed every
+    ``checkpoint_every`` rounds.  The caller stops iterating when done.
+    """
+    parts = shuffle_partitions(edges)
+    # Repeated edges collapse into weights once; the weighted list is the only
+    # copy of the graph the rounds read.
+    trans = transition_edges(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    base = None
+    try:
+        hot = find_hot_keys(trans, "src", partitions=parts)
+        if users is None:
+            users = trans.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
+        # The user list is the static left side of every round, so a round reads the
+        # previous round's values exactly once and unmaterialized rounds chain linearly.
+        base = users.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+        values = cut_lineage(base.select("user_id", F.lit(1.0).alias("value")))
+        yield PageRankRound(0, values)
+        r = 0
+        while True:
+            r += 1
+            flow = split_join(trans, values, "src", "user_id", hot)
+            incoming = flow.groupBy("dst").agg(F.sum(F.col("w") * F.col("value")).alias("s"))
+            values = base.join(incoming, base["user_id"] == incoming["dst"], "left").select(
+                "user_id",
+                (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
+            )
+            if r % checkpoint_every == 0:
+                values = cut_lineage(values)
+            yield PageRankRound(r, values)
+    finally:
+        trans.unpersist()
+        if base is not None:
+            base.unpersist()
+
+
+def scale_ranks(values: DataFrame) -> DataFrame:
+    """``rank = value * N / sum(values)``, so ranks sum to N."""
+    totals = values.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("t")).first()
+    n, total = totals["n"], totals["t"]
+    return values.select("user_id", (F.col("value") * F.lit(float(n)) / F.lit(float(total or 1.0))).alias("rank"))
+
+
 def pagerank(
     edges: DataFrame,
     rounds: int = PAGERANK_ROUNDS,
@@ -86,7 +146,6 @@ def pagerank(
     users: DataFrame | None = None,
     track_changes: bool = False,
     checkpoint_every: int = CHECKPOINT_EVERY,
-    keep_previous: bool = False,
 ) -> PageRankRun:
     """PageRank of a multigraph for exactly ``rounds`` rounds, values starting at 1.
 
@@ -98,54 +157,36 @@ def pagerank(
     ``track_changes`` asks for per-round convergence figures in ``rounds``).
     """
     spark = edges.sparkSession
-    parts = shuffle_partitions(edges)
-
-    # Repeated edges collapse into weights once; the weighted list is the only
-    # copy of the graph the rounds read.
-    trans = transition_edges(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    hot = find_hot_keys(trans, "src", partitions=parts)
-    if users is None:
-        users = trans.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
-    # The user list is the static left side of every round, so a round reads the
-    # previous round's values exactly once and unmaterialized rounds chain linearly.
-    base = users.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-
-    values = cut_lineage(base.select("user_id", F.lit(1.0).alias("value")))
+    every = 1 if track_changes else min(checkpoint_every, max(rounds, 1))
     stats = []
-    for r in range(1, rounds + 1):
-        previous = values
-        flow = split_join(trans, previous, "src", "user_id", hot)
-        incoming = flow.groupBy("dst").agg(F.sum(F.col("w") * F.col("value")).alias("s"))
-        values = base.join(incoming, base["user_id"] == incoming["dst"], "left").select(
-            "user_id",
-            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
-        )
-        if track_changes or keep_previous or r % checkpoint_every == 0 or r == rounds:
-            values = cut_lineage(values)
-        if track_changes:
-            delta = values.join(previous.withColumnRenamed("value", "prev"), "user_id")
+    previous = None
+    final = None
+    steps = pagerank_rounds(edges, reset, every, users)
+    for step in steps:
+        if step.round > 0 and step.round == rounds and step.round % every != 0:
+            step.values = cut_lineage(step.values)
+        if track_changes and previous is not None:
+            delta = step.values.join(previous.withColumnRenamed("value", "prev"), "user_id")
             stats.append(
                 delta.agg(
-                    F.lit(r).alias("round"),
+                    F.lit(step.round).alias("round"),
                     F.sum(F.abs(F.col("value") - F.col("prev"))).alias("l1_change"),
                     F.max(F.abs(F.col("value") - F.col("prev"))).alias("max_change"),
                     F.sum("value").alias("total"),
                 )
             )
-    trans.unpersist()
-    base.unpersist()
-    final = values.select("user_id", "value")
-    totals = final.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("t")).first()
-    n, total = totals["n"], totals["t"]
-    ranks = final.select("user_id", (F.col("value") * F.lit(float(n)) / F.lit(float(total or 1.0))).alias("rank"))
+        previous = step.values
+        if step.round >= rounds:
+            final = step.values
+            break
+    steps.close()
     history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame(
         [], "round int, l1_change double, max_change double, total double"
     )
     return PageRankRun(
-        ranks=ranks,
+        ranks=scale_ranks(final),
         values=final,
         rounds=history.select(F.col("round").cast("int"), "l1_change", "max_change", "total"),
-        previous=previous.select("user_id", "value") if keep_previous and rounds > 0 else None,
     )
 
 

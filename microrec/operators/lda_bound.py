@@ -1,0 +1,130 @@
+"""Variational lower bound of an LDA model's corpus log likelihood, in one pass.
+
+The bound is the one of online variational Bayes (Hoffman, Blei and Bach, 2010):
+
+    sum over documents d of
+        sum_w n_dw * log sum_k exp(E[log theta_dk] + E[log beta_kw])
+        + sum_k (alpha_k - gamma_dk) * E[log theta_dk]
+        + sum_k (lgamma(gamma_dk) - lgamma(alpha_k))
+        + lgamma(sum alpha) - lgamma(sum gamma_d)
+    + sum_kw (eta - lambda_kw) * E[log beta_kw]
+    + sum_kw (lgamma(lambda_kw) - lgamma(eta))
+    + sum_k (lgamma(V * eta) - lgamma(sum_w lambda_kw))
+
+where gamma_d is the document's variational posterior found by the usual
+fixed-point iteration.  Each task computes ``exp(E[log beta])`` once and runs the
+per-document iteration with NumPy; only one double per task returns.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml.clustering import LocalLDAModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Functions of this module run inside Spark tasks; ship them with the task so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GAMMA_SHAPE = 100.0
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-3
+
+
+
+def _LGAMMA(x) -> np.ndarray:
+    """Elementwise log-gamma."""
+    return np.array([math.lgamma(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    """Digamma for positive arguments: recurrence up to 6, then the asymptotic series."""
+    x = np.asarray(x, dtype=float).copy()
+    result = np.zeros_like(x)
+    small = x < 6.0
+    while small.any():
+        result[small] -= 1.0 / x[small]
+        x[small] += 1.0
+        small = x < 6.0
+    inv = 1.0 / x
+    inv2 = inv * inv
+    series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240 - inv2 * (1.0 / 132)))))
+    return result + np.log(x) - 0.5 * inv - series
+
+
+def dirichlet_expectation(a: np.ndarray) -> np.ndarray:
+    """E[log x] for x ~ Dirichlet(a), row by row."""
+    if a.ndim == 1:
+        return digamma(a) - digamma(np.array([a.sum()]))[0]
+    return digamma(a) - digamma(a.sum(axis=1))[:, None]
+
+
+def _document_bounds(exp_elog_beta: np.ndarray, elog_beta: np.ndarray, alpha: np.ndarray, seed: int):
+    k = alpha.shape[0]
+    lg_alpha = _LGAMMA(alpha).sum()
+    lg_sum_alpha = math.lgamma(alpha.sum())
+
+    def run(batches):
+        total = 0.0
+        for pdf in batches:
+            for pid, terms, counts in zip(pdf["post_id"], pdf["terms"], pdf["counts"]):
+                ids = np.asarray(terms, dtype=np.int64)
+                cts = np.asarray(counts, dtype=float)
+                if ids.size == 0 or not (cts != 0).any():
+                    continue
+                rng = np.random.default_rng((seed + int(pid)) & 0xFFFFFFFF)
+                gamma = rng.gamma(GAMMA_SHAPE, 1.0 / GAMMA_SHAPE, size=k)
+                eb = exp_elog_beta[ids, :]
+                etheta = np.exp(dirichlet_expectation(gamma))
+                phinorm = eb @ etheta + 1e-100
+                for _ in range(MAX_ITERATIONS):
+                    last = gamma
+                    gamma = alpha + etheta * (eb.T @ (cts / phinorm))
+                    etheta = np.exp(dirichlet_expectation(gamma))
+                    phinorm = eb @ etheta + 1e-100
+                    if np.mean(np.abs(gamma - last)) < TOLERANCE:
+                        break
+                elog_theta = dirichlet_expectation(gamma)
+                inner = elog_theta[None, :] + elog_beta[ids, :]
+                top = inner.max(axis=1)
+                total += float((cts * (top + np.log(np.exp(inner - top[:, None]).sum(axis=1)))).sum())
+                total += float(((alpha - gamma) * elog_theta).sum())
+                total += float(_LGAMMA(gamma).sum() - lg_alpha)
+                total += lg_sum_alpha - math.lgamma(gamma.sum())
+        yield pd.DataFrame({"bound": [total]})
+
+    return run
+
+
+def log_likelihood_bound(model: LocalLDAModel, term_vectors: DataFrame, seed: int = 0) -> float:
+    """Lower bound on the log likelihood of ``term_vectors`` (``post_id, terms, counts``)."""
+    lam = model.topicsMatrix().toArray().T  # topics x vocabulary: the variational lambda
+    k, vocab = lam.shape
+    alpha = model.estimatedDocConcentration().toArray()
+    eta = 1.0 / k
+    if model.isSet(model.topicConcentration) and model.getTopicConcentration() > 0:
+        eta = float(model.getTopicConcentration())
+    elog_beta_topics = dirichlet_expectation(lam)  # k x V
+    topics_part = float(((eta - lam) * elog_beta_topics).sum())
+    topics_part += float(_LGAMMA(lam).sum() - k * vocab * math.lgamma(eta))
+    topics_part += float(k * math.lgamma(vocab * eta) - _LGAMMA(lam.sum(axis=1)).sum())
+    elog_beta = np.ascontiguousarray(elog_beta_topics.T)  # V x k
+    exp_elog_beta = np.exp(elog_beta)
+    spark = term_vectors.sparkSession
+    # the model's matrices are bounded by topics x vocabulary, not by the corpus
+    shared = spark.sparkContext.broadcast((exp_elog_beta, elog_beta, alpha))
+
+    def run(batches):
+        eeb, eb, a = shared.value
+        yield from _document_bounds(eeb, eb, a, seed)(batches)
+
+    parts = term_vectors.select("post_id", "terms", "counts").mapInPandas(run, "bound double")
+    corpus_part = parts.agg(F.sum("bound").alias("b")).first()["b"] or 0.0
+    shared.unpersist()
+    return corpus_part + topics_part
