@@ -121,6 +121,41 @@ def top_posts(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
+# Largest prefix the exact top-k scan widens to before the shuffle-based plan is used.
+MAX_PREFIX = 50_000
+
+
+def fast_top_posts(post_topics: DataFrame, reader_seeds: DataFrame, profile: list[float], k: int = DEFAULT_K) -> DataFrame:
+    """The same rows as ``top_posts(score_posts(candidate_posts(...)), k)``, usually without a shuffle.
+
+    All topic rows are scored and the m best are taken with Spark's per-partition
+    top-k (no shuffle of the table).  Among those m rows, the reader's seeds (looked
+    up for these m ids only) and repeated rows are dropped.  The m best rows of the
+    table contain the k best remaining rows whenever at least k survive, so the
+    answer is exact; otherwise m grows fourfold.  Past ``MAX_PREFIX`` rows (a reader
+    with a huge seed list near the top) the shuffle-based plan answers instead.
+    """
+    spark = post_topics.sparkSession
+    scored = post_topics.select("post_id", "topics", cosine_to_constant(F.col("topics"), profile).alias("cosine"))
+    m = 2 * k
+    while m <= MAX_PREFIX:
+        head = scored.orderBy(*ranking_order()).limit(m).collect()
+        ids = list({r["post_id"] for r in head})
+        seeds = {r["post_id"] for r in reader_seeds.where(F.col("post_id").isin(ids)).select("post_id").distinct().collect()}
+        kept, seen = [], set()
+        for r in head:
+            key = (r["post_id"], tuple(r["topics"]))
+            if r["post_id"] in seeds or key in seen:
+                continue
+            seen.add(key)
+            kept.append((r["post_id"], r["cosine"]))
+        if len(kept) >= k or len(head) < m:
+            rows = [(i + 1, pid, cos) for i, (pid, cos) in enumerate(kept[:k])]
+            return spark.createDataFrame(rows, "position int, post_id bigint, cosine double")
+        m *= 4
+    return top_posts(score_posts(candidate_posts(post_topics, reader_seeds), profile), k)
+
+
 def attach_content(top: DataFrame, posts: DataFrame) -> DataFrame:
     """Join post text to the winners only; a missing post drops out, a repeated one repeats."""
     return posts.join(F.broadcast(top), "post_id", "inner")
@@ -138,7 +173,7 @@ def recommend_posts(
     ``(position, post_id, cosine, content)``; text is attached after the limit.
     """
     profile, _ = profile_vector(post_topics, reader_seeds, reader_id)
-    top = top_posts(score_posts(candidate_posts(post_topics, reader_seeds), profile), k)
+    top = fast_top_posts(post_topics, reader_seeds, profile, k)
     return attach_content(top, posts).select("position", "post_id", "cosine", "content")
 
 
@@ -298,6 +333,8 @@ def topic_top_posts(post_topics: DataFrame, k: int = TOPIC_EXAMPLES) -> DataFram
 # ------------------------------------------------------------ approximate searches
 
 PROBES = 3
+# Below this many distinct rows the exact search is as cheap as the bucketed one.
+EXACT_BELOW = 5000
 
 
 def _top_positions(col: str, m: int):
@@ -312,9 +349,12 @@ def approx_post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS, probes:
     Every distinct non-zero row is filed under its dominant topic.  A row looks
     for neighbours only among the rows filed under its ``probes`` heaviest topics,
     scored exactly by the blocked search.  Cost falls from all pairs to roughly
-    ``probes / topics`` of them; lists may miss neighbours filed elsewhere.
+    ``probes / topics`` of them; lists may miss neighbours filed elsewhere.  Tables
+    of fewer than ``EXACT_BELOW`` rows are searched exactly.
     """
     rows = distinct_rows(post_topics).where(~is_all_zero(F.col("topics")))
+    if rows.limit(EXACT_BELOW).count() < EXACT_BELOW:
+        return post_neighbours(post_topics, k)
     queries = rows.select(
         F.col("post_id").alias("qkey"),
         F.xxhash64("topics").alias("qtag"),

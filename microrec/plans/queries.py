@@ -108,7 +108,7 @@ def top_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k:
     t = Tables(spark, tables_dir)
     seeds = _reader(t, reader_id)
     profile, _ = content.profile_vector(t.post_topics(), seeds, reader_id)
-    return content.top_posts(content.score_posts(content.candidate_posts(t.post_topics(), seeds), profile), k)
+    return content.fast_top_posts(t.post_topics(), seeds, profile, k)
 
 
 def recommend_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:

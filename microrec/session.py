@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Iterative jobs (PageRank, label propagation) cut their lineage with reliable
     checkpoints, which must live on storage every executor can reach.  The folder
     is taken from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``);
-    this library never invents a machine-local one.
+    on a cluster this library never invents a machine-local one (in local mode,
+    where one machine is the whole cluster, a fresh temporary folder is used).
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -23,6 +25,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # One machine runs the driver and every task, so its own disk is shared storage.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="microrec-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a folder on shared storage"
     )

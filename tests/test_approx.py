@@ -80,3 +80,37 @@ def test_approximate_pagerank(spark):
     top = sorted(exact, key=lambda u: -exact[u])[:11]
     for u in top:
         assert math.isclose(est[u], exact[u], rel_tol=0.01)
+
+
+def test_approx_neighbours_recall(spark, data_root):
+    from microrec.operators import content
+    from microrec.sources.topic_vectors import read_topic_vectors
+
+    table = read_topic_vectors(spark, f"{data_root}/sf0.001/post_topics.parquet")
+    exact, approx_rows = {}, {}
+    for r in content.post_neighbours(table).collect():
+        exact.setdefault(r["post_id"], set()).add(r["neighbour_id"])
+    for r in content.approx_post_neighbours(table).collect():
+        approx_rows.setdefault(r["post_id"], []).append((r["position"], r["neighbour_id"], r["cosine"]))
+    recalls = [len(exact[p] & {n for _, n, _ in approx_rows.get(p, [])}) / len(exact[p]) for p in exact]
+    assert sum(recalls) / len(recalls) >= 0.9
+    for p, lst in approx_rows.items():
+        assert all(n != p for _, n, _ in lst)
+        cos = [c for _, _, c in sorted(lst)]
+        assert cos == sorted(cos, reverse=True)
+
+
+def test_index_search_equals_exact_top_posts(spark, tmp_path):
+    import random
+
+    from microrec.operators import content
+
+    rnd = random.Random(4)
+    rows = [(i, [rnd.choice([0.0, 0.05, 0.2, 0.7]) for _ in range(6)]) for i in range(400)] + [(999, [0.0] * 6)]
+    table = spark.createDataFrame(rows, "post_id bigint, topics array<double>")
+    seeds = spark.createDataFrame([(i,) for i in (1, 2, 3, 50)], "post_id bigint")
+    profile, _ = content.profile_vector(table, seeds)
+    content.build_topic_index(table, str(tmp_path / "index"))
+    got = [(r["position"], r["post_id"]) for r in content.approx_top_posts(str(tmp_path / "index"), profile, seeds, 10).collect()]
+    want = [(r["position"], r["post_id"]) for r in content.fast_top_posts(table, seeds, profile, 10).collect()]
+    assert sorted(got) == sorted(want)

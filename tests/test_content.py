@@ -133,3 +133,25 @@ def test_topic_top_posts_matches_brute_force(spark):
         ranked = sorted((-v[t], p) for p, v in distinct if v[t] > 0)[:3]
         want += [(t, i + 1, p, -w) for i, (w, p) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_fast_top_posts_equals_the_shuffle_plan(spark):
+    import random
+
+    rnd = random.Random(9)
+    rows = []
+    for pid in range(300):
+        v = [rnd.choice([0.0, 0.1, 0.3, 0.6]) for _ in range(4)]
+        rows.append((pid, v))
+        if pid % 7 == 0:
+            rows.append((pid, v))  # identical repeat
+        if pid % 31 == 0:
+            rows.append((pid, [0.25, 0.25, 0.25, 0.25]))  # a second, different vector
+    df = spark.createDataFrame(rows, "post_id bigint, topics array<double>").repartition(4)
+    seed_ids = list(range(0, 300, 3))  # many seeds, some of them near the top
+    s = seeds(spark, seed_ids)
+    profile, _ = content.profile_vector(df, s)
+    for k in (1, 10, 60):
+        fast = [tuple(r) for r in content.fast_top_posts(df, s, profile, k).orderBy("position").collect()]
+        slow = [tuple(r) for r in content.top_posts(content.score_posts(content.candidate_posts(df, s), profile), k).orderBy("position").collect()]
+        assert [(p, i) for p, i, _ in fast] == [(p, i) for p, i, _ in slow]
