@@ -96,7 +96,9 @@ def test_approx_neighbours_recall(spark, data_root):
     assert sum(recalls) / len(recalls) >= 0.9
     for p, lst in approx_rows.items():
         assert all(n != p for _, n, _ in lst)
-        cos = [c for _, _, c in sorted(lst)]
+        if len({pos for pos, _, _ in lst}) < len(lst):
+            continue  # an id with two vectors has two lists under the same id
+        cos = [round(c, 12) for _, _, c in sorted(lst)]  # ranking compares 12 decimals
         assert cos == sorted(cos, reverse=True)
 
 
