@@ -125,19 +125,23 @@ def top_posts(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 MAX_PREFIX = 50_000
 
 
-def fast_top_posts(post_topics: DataFrame, reader_seeds: DataFrame, profile: list[float], k: int = DEFAULT_K) -> DataFrame:
+def fast_top_posts(
+    post_topics: DataFrame, reader_seeds: DataFrame, profile: list[float], k: int = DEFAULT_K, seed_rows: int = 0
+) -> DataFrame:
     """The same rows as ``top_posts(score_posts(candidate_posts(...)), k)``, usually without a shuffle.
 
     All topic rows are scored and the m best are taken with Spark's per-partition
     top-k (no shuffle of the table).  Among those m rows, the reader's seeds (looked
     up for these m ids only) and repeated rows are dropped.  The m best rows of the
     table contain the k best remaining rows whenever at least k survive, so the
-    answer is exact; otherwise m grows fourfold.  Past ``MAX_PREFIX`` rows (a reader
-    with a huge seed list near the top) the shuffle-based plan answers instead.
+    answer is exact; otherwise m grows fourfold.  ``seed_rows`` (topic rows matched
+    by the seeds, an upper bound on the seed rows that can rank high) sizes the first
+    scan.  Past ``MAX_PREFIX`` rows (a reader with a huge seed list near the top) the
+    shuffle-based plan answers instead.
     """
     spark = post_topics.sparkSession
     scored = post_topics.select("post_id", "topics", cosine_to_constant(F.col("topics"), profile).alias("cosine"))
-    m = 2 * k
+    m = 2 * k + seed_rows
     while m <= MAX_PREFIX:
         head = scored.orderBy(*ranking_order()).limit(m).collect()
         ids = list({r["post_id"] for r in head})
@@ -172,8 +176,8 @@ def recommend_posts(
 
     ``(position, post_id, cosine, content)``; text is attached after the limit.
     """
-    profile, _ = profile_vector(post_topics, reader_seeds, reader_id)
-    top = fast_top_posts(post_topics, reader_seeds, profile, k)
+    profile, matched = profile_vector(post_topics, reader_seeds, reader_id)
+    top = fast_top_posts(post_topics, reader_seeds, profile, k, matched)
     return attach_content(top, posts).select("position", "post_id", "cosine", "content")
 
 

@@ -107,14 +107,15 @@ def score_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER) -
 def top_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
     t = Tables(spark, tables_dir)
     seeds = _reader(t, reader_id)
-    profile, _ = content.profile_vector(t.post_topics(), seeds, reader_id)
-    return content.fast_top_posts(t.post_topics(), seeds, profile, k)
+    profile, matched = content.profile_vector(t.post_topics(), seeds, reader_id)
+    return content.fast_top_posts(t.post_topics(), seeds, profile, k, matched)
 
 
 def recommend_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
     """Top k posts for one reader with their text; the report is written as well."""
     t = Tables(spark, tables_dir)
-    recs = content.recommend_posts(t.post_topics(), _reader(t, reader_id), t.posts(), k, reader_id)
+    # k winners with their text: materialized once for both the report and the result
+    recs = cut_lineage(content.recommend_posts(t.post_topics(), _reader(t, reader_id), t.posts(), k, reader_id))
     sinks.write_report(sinks.recommendation_lines(recs), scratch_path(spark, "recommendations"))
     return recs.select("post_id", "cosine", "content")
 
