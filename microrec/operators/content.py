@@ -443,3 +443,22 @@ def approx_top_posts(
     else:
         rest = [b["bucket"] for b in bounds if b["bucket"] not in first]
     return top_posts(scan(first + rest), k) if rest else top_posts(scan(first), k)
+
+
+SIMILAR_READERS = 5
+
+
+def similar_readers(post_topics: DataFrame, seeds: DataFrame, k: int = SIMILAR_READERS) -> DataFrame:
+    """Each reader's k readers with the closest interest profiles ("readers like you").
+
+    ``(reader_id, position, similar_reader_id, cosine)``; ranked by cosine of the
+    profiles, ties to the lower reader id.  Readers without a profile take no part.
+    Uses the blocked exact search, so no reader pair is materialized.
+    """
+    profiles = reader_profiles(post_topics, seeds)
+    queries = profiles.select(F.col("reader_id").alias("qkey"), F.lit(0).cast("bigint").alias("qtag"), F.col("profile").alias("qvec"))
+    items = profiles.select(F.col("reader_id").alias("ikey"), F.col("profile").alias("ivec"))
+    matches = top_k_matches(queries, items, k, exclude_same_key=True)
+    return matches.select(
+        F.col("qkey").alias("reader_id"), "position", F.col("ikey").alias("similar_reader_id"), F.col("score").alias("cosine")
+    )

@@ -433,3 +433,9 @@ def approx_recommend_posts(spark: SparkSession, tables_dir: str, reader_id: int
     if not path_exists(spark, f"{ws}/bounds/_SUCCESS"):
         content.build_topic_index(t.post_topics(), ws, mode="overwrite")
     return content.approx_top_posts(ws, profile, seeds, k)
+
+
+def similar_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reader's five readers with the closest interest profiles."""
+    t = Tables(spark, tables_dir)
+    return content.similar_readers(t.post_topics(), t.seeds())

@@ -379,6 +379,23 @@ SELECT CAST(position AS INTEGER) AS position, user_id, rank FROM (
   SELECT row_number() OVER (ORDER BY round(rank, 9) DESC, user_id) AS position, user_id, rank FROM cand
 ) WHERE position <= 10"""
 
+SIMILAR_READERS_SQL = f"""WITH {SEEDS_CTE},
+m AS (SELECT s.reader_id, CAST(t.topics AS DOUBLE[]) AS topics FROM seeds s JOIN post_topics t ON t.post_id = s.post_id),
+e AS (SELECT reader_id, i, avg(v) AS v FROM (
+        SELECT reader_id, unnest(topics) AS v, generate_subscripts(topics, 1) AS i FROM m) GROUP BY reader_id, i),
+prof AS (SELECT reader_id, list(v ORDER BY i) AS p FROM e GROUP BY reader_id),
+pairs AS (
+  SELECT a.reader_id, b.reader_id AS similar_reader_id,
+         CASE WHEN list_dot_product(a.p, a.p) = 0 OR list_dot_product(b.p, b.p) = 0 THEN NULL
+              ELSE list_dot_product(a.p, b.p) / (sqrt(list_dot_product(a.p, a.p)) * sqrt(list_dot_product(b.p, b.p)))
+         END AS cosine
+  FROM prof a JOIN prof b ON a.reader_id <> b.reader_id
+)
+SELECT reader_id, CAST(position AS INTEGER) AS position, similar_reader_id, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY reader_id ORDER BY round(cosine, 12) DESC NULLS LAST, similar_reader_id) AS position
+  FROM pairs
+) WHERE position <= 5"""
+
 # name of each query -> its reference SQL
 BY_QUERY = {
     "read_follows": READ_FOLLOWS_SQL,
@@ -418,4 +435,5 @@ BY_QUERY = {
     "export_related_users": EXPORT_RELATED_USERS_SQL,
     "community_influencers": COMMUNITY_INFLUENCERS_SQL,
     "suggest_follows": SUGGEST_FOLLOWS_SQL,
+    "similar_readers": SIMILAR_READERS_SQL,
 }

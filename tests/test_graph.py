@@ -7,7 +7,7 @@ import pytest
 from microrec.operators import graph, users
 
 PAGERANK_EDGES = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 4), (5, 5), (5, 1)]
-# GraphX's values after 20 rounds, for reset 0.01 and 0.15 (see the project's fixtures notes).
+# Values after 20 rounds from Spark's own graph library, for reset 0.01 and 0.15.
 PAGERANK_EXPECTED = {
     0.01: {1: 1.151059680897, 2: 0.963731199528, 3: 1.557014586836, 4: 0.977418906667, 5: 0.350775626071},
     0.15: {1: 1.146643383016, 2: 0.956207004561, 3: 1.444189972800, 4: 0.920235659296, 5: 0.532723980328},
