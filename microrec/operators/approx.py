@@ -1,8 +1,8 @@
 """Cheap approximate answers about the follow graph.
 
-* :func:`graph_size` — HyperLogLog++ distinct counts of users and follow pairs in
-  one aggregation pass; small graphs (where an exact answer is as cheap) are
-  counted exactly.
+* :func:`graph_size` — k-minimum-values distinct counts of users and follow pairs:
+  each task keeps only the smallest hashes it saw, so little data moves; counts
+  below the sketch size are exact.
 * :func:`follower_quantiles` — quantiles of in-edge counts from Spark's
   Greenwald–Khanna sketch, with the exact maximum.
 * :func:`heavily_followed` — accounts receiving a given share of all edges, found
@@ -18,39 +18,69 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microrec.operators import graph
 
-# Relative standard deviation of the HyperLogLog++ sketches (~0.5%).
-DISTINCT_RSD = 0.005
-# Below this estimated count a distinct count is recomputed exactly.
-EXACT_BELOW = 5000
+# Hash values kept by the k-minimum-values sketch: relative error about 1/sqrt(k).
+SKETCH_SIZE = 65536
 QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 QUANTILE_ACCURACY = 10000
+_SIGN = -(2**63)
 
 
-def graph_size(edges: DataFrame) -> DataFrame:
-    """``(edges, users, pairs)``: exact edge count, estimated distinct users and pairs."""
-    ends = edges.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("src").alias("u"), F.lit(True).alias("first"), "src", "dst"),
-                F.struct(F.col("dst").alias("u"), F.lit(False).alias("first"), "src", "dst"),
-            )
-        ).alias("e")
-    ).select("e.*")
-    row = ends.agg(
-        F.count_if("first").alias("edges"),
-        F.approx_count_distinct("u", DISTINCT_RSD).alias("users"),
-        F.approx_count_distinct(F.when(F.col("first"), F.struct("src", "dst")), DISTINCT_RSD).alias("pairs"),
-    ).first()
-    n_edges, users, pairs = int(row["edges"]), int(row["users"]), int(row["pairs"])
-    if users < EXACT_BELOW:
-        users = graph.graph_users(edges).count()
-    if pairs < EXACT_BELOW:
-        pairs = edges.select("src", "dst").distinct().count()
+def _smallest_hashes(k: int):
+    def run(batches):
+        kept = np.empty(0, dtype=np.uint64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            h = pdf["h"].to_numpy(dtype=np.int64).view(np.uint64)
+            kept = np.unique(np.concatenate([kept, h]))[:k]
+        yield pd.DataFrame({"h": kept.view(np.int64)})
+
+    return run
+
+
+def distinct_count(hashes: DataFrame, k: int = SKETCH_SIZE) -> int:
+    """Estimated number of distinct 64-bit hashes in column ``h`` (k minimum values).
+
+    Each task keeps its k smallest distinct hashes; the k smallest of their union
+    give the estimate ``(k - 1) / u_k`` with ``u_k`` the k-th smallest hash as a
+    fraction of 2^64.  Fewer than k distinct hashes are counted exactly.
+    """
+    partial = hashes.select("h").mapInPandas(_smallest_hashes(k), "h bigint")
+    # signed order of h XOR 2^63 is the unsigned order of h
+    smallest = (
+        partial.select((F.col("h").bitwiseXOR(F.lit(_SIGN))).alias("s"))
+        .distinct()
+        .orderBy("s")
+        .limit(k)
+        .collect()
+    )
+    if len(smallest) < k:
+        return len(smallest)
+    kth = (smallest[-1]["s"] - _SIGN) + 0.5
+    return int(round((k - 1) / (kth / 2.0**64)))
+
+
+def graph_size(edges: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
+    """``(edges, users, pairs)``: exact edge count, estimated distinct users and pairs.
+
+    One pass over the edges feeds both sketches; each task ships at most ``k``
+    hashes per sketch.  Counts below ``k`` are exact.
+    """
+    tagged = edges.select(
+        F.xxhash64("src", "dst").alias("pair"), F.xxhash64("src").alias("a"), F.xxhash64("dst").alias("b")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_edges = tagged.count()
+        users = distinct_count(tagged.select(F.explode(F.array("a", "b")).alias("h")), k)
+        pairs = distinct_count(tagged.select(F.col("pair").alias("h")), k)
+    finally:
+        tagged.unpersist()
     pairs = min(pairs, n_edges)
     return edges.sparkSession.createDataFrame([(n_edges, users, pairs)], "edges bigint, users bigint, pairs bigint")
 
