@@ -33,6 +33,23 @@ PAGERANK_RESET = 0.01
 PROPAGATION_ROUNDS = 5
 # Rounds between reliable checkpoints when no per-round figures are needed.
 CHECKPOINT_EVERY = 5
+# Edge rows per partition of the iterated graph state.
+EDGES_PER_PARTITION = 2_000_000
+
+
+def loop_partitions(edges: DataFrame) -> int:
+    """Partitions for a graph loop's state, from the number of edges.
+
+    Between the cluster's core count and ``spark.sql.shuffle.partitions``: every
+    round repartitions explicitly (to keep edges and values co-partitioned), which
+    adaptive execution cannot shrink, so a small graph must not get hundreds of
+    nearly empty tasks per round.
+    """
+    spark = edges.sparkSession
+    rows = edges.count()
+    cores = spark.sparkContext.defaultParallelism
+    wanted = -(-rows // EDGES_PER_PARTITION)
+    return int(max(cores, min(shuffle_partitions(edges), wanted)))
 
 
 def graph_users(edges: DataFrame) -> DataFrame:
@@ -100,7 +117,7 @@ def pagerank_rounds(
     sources are served by a broadcast join.  Values are checkpointed every
     ``checkpoint_every`` rounds.  The caller stops iterating when done.
     """
-    parts = shuffle_partitions(edges)
+    parts = loop_partitions(edges)
     # Repeated edges collapse into weights once; the weighted list is the only
     # copy of the graph the rounds read.
     trans = transition_edges(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
@@ -232,7 +249,7 @@ def label_propagation(
     ``rounds`` rounds run: labels need not settle.
     """
     spark = edges.sparkSession
-    parts = shuffle_partitions(edges)
+    parts = loop_partitions(edges)
     pairs = vote_pairs(edges).repartition(parts, "y").persist(StorageLevel.MEMORY_AND_DISK)
     hot = find_hot_keys(pairs, "y", weight="w", partitions=parts)
 
