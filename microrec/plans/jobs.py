@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microrec.operators import content, graph, topics, users
-from microrec.session import path_exists
+from microrec.session import cut_lineage, path_exists
 from microrec.sources import sinks
 from microrec.sources.follows import parse_follow_lines
 from microrec.sources.libsvm import read_seeds, read_term_vectors
@@ -67,11 +67,16 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
     return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def parse_follows_with_quarantine(spark: SparkSession, follow_lines_path: str, quarantine_path: str) -> DataFrame:
-    """Parse follow lines once, write the malformed ones aside and return the persisted edges."""
+def parse_follows_with_quarantine(
+    spark: SparkSession, follow_lines_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Parse follow lines once, write the malformed ones aside; return ``(edges, parsed)``.
+
+    ``edges`` read the persisted ``parsed`` table; call ``parsed.unpersist()`` when done.
+    """
     parsed = _parsed_once(parse_follow_lines(read_lines(spark, follow_lines_path)))
     sinks.write_table(parsed.where("reason IS NOT NULL").select("line", "reason"), quarantine_path)
-    return parsed.where("reason IS NULL").select("src", "dst")
+    return parsed.where("reason IS NULL").select("src", "dst"), parsed
 
 
 def train_topics_job(
@@ -120,9 +125,12 @@ def influential_users_job(
     reset: float = graph.PAGERANK_RESET,
 ) -> JobOutput:
     """Rank users by PageRank and write ``<id> has rank: <rank>`` for the n best."""
-    edges = parse_follows_with_quarantine(spark, follow_lines_path, quarantine_path)
-    run = graph.pagerank(edges, rounds, reset)
-    top = users.top_users(run.ranks, n)
+    edges, parsed = parse_follows_with_quarantine(spark, follow_lines_path, quarantine_path)
+    try:
+        run = graph.pagerank(edges, rounds, reset)
+        top = cut_lineage(users.top_users(run.ranks, n))
+    finally:
+        parsed.unpersist()
     sinks.write_report(sinks.influencer_lines(top), report_path)
     return JobOutput(top, spark.read.parquet(quarantine_path))
 
@@ -140,8 +148,11 @@ def related_users_job(
 
     Fails naming the user when the user is at no end of any valid edge.
     """
-    edges = parse_follows_with_quarantine(spark, follow_lines_path, quarantine_path)
-    run = graph.label_propagation(edges, rounds)
-    related = users.related_users(edges, run.communities, user_id, exclude_followed)
+    edges, parsed = parse_follows_with_quarantine(spark, follow_lines_path, quarantine_path)
+    try:
+        run = graph.label_propagation(edges, rounds)
+        related = cut_lineage(users.related_users(edges, run.communities, user_id, exclude_followed))
+    finally:
+        parsed.unpersist()
     sinks.write_report(sinks.related_user_lines(related), report_path)
     return JobOutput(related, spark.read.parquet(quarantine_path))
