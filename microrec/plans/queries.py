@@ -8,11 +8,11 @@ below the session's checkpoint folder and return what was written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import hashlib
-
 from microrec.operators import approx, content, graph, topics, users
 from microrec.plans import jobs
 from microrec.plans.catalog import Tables
