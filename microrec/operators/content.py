@@ -283,13 +283,28 @@ def recommend_posts_all_readers(post_topics: DataFrame, seeds: DataFrame, posts:
     seeds has a vector get no rows.  Text is attached after the per-reader limit;
     rows sharing a position come from a repeated post.
     """
+    top = reader_top_posts(post_topics, seeds, k)
+    return top.join(posts, "post_id", "inner").select("reader_id", "position", "post_id", "cosine", "content")
+
+
+def reader_top_posts(post_topics: DataFrame, seeds: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Every reader's k best candidates before text: ``(reader_id, position, post_id, cosine)``."""
     profiles = reader_profiles(post_topics, seeds)
     queries = profiles.select(F.col("reader_id").alias("qkey"), F.lit(0).cast("bigint").alias("qtag"), F.col("profile").alias("qvec"))
     items = distinct_rows(post_topics).select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"))
     exclusions = seeds.select(F.col("reader_id").alias("qkey"), F.col("post_id").alias("ikey")).distinct()
     top = top_k_matches(queries, items, k, exclusions=exclusions)
-    top = top.select(F.col("qkey").alias("reader_id"), "position", F.col("ikey").alias("post_id"), F.col("score").alias("cosine"))
-    return top.join(posts, "post_id", "inner").select("reader_id", "position", "post_id", "cosine", "content")
+    return top.select(F.col("qkey").alias("reader_id"), "position", F.col("ikey").alias("post_id"), F.col("score").alias("cosine"))
+
+
+def post_reach(post_topics: DataFrame, seeds: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """How many readers have each post among their k best candidates: ``(post_id, readers)``.
+
+    Posts that appear in many lists crowd out everything else; this is the input
+    for spotting them.  Posts in no list give no row.
+    """
+    top = reader_top_posts(post_topics, seeds, k)
+    return top.groupBy("post_id").agg(F.count_distinct("reader_id").alias("readers"))
 
 
 def _topic_top_rows(k: int):

@@ -439,3 +439,9 @@ def similar_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reader's five readers with the closest interest profiles."""
     t = Tables(spark, tables_dir)
     return content.similar_readers(t.post_topics(), t.seeds())
+
+
+def post_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers per post among everyone's ten best candidates."""
+    t = Tables(spark, tables_dir)
+    return content.post_reach(t.post_topics(), t.seeds())

@@ -396,6 +396,11 @@ SELECT reader_id, CAST(position AS INTEGER) AS position, similar_reader_id, cosi
   FROM pairs
 ) WHERE position <= 5"""
 
+POST_REACH_SQL = (
+    RECOMMEND_POSTS_ALL_READERS_SQL.rsplit("\nSELECT top.reader_id", 1)[0]
+    + "\nSELECT post_id, count(DISTINCT reader_id) AS readers FROM top GROUP BY post_id"
+)
+
 # name of each query -> its reference SQL
 BY_QUERY = {
     "read_follows": READ_FOLLOWS_SQL,
@@ -436,4 +441,5 @@ BY_QUERY = {
     "community_influencers": COMMUNITY_INFLUENCERS_SQL,
     "suggest_follows": SUGGEST_FOLLOWS_SQL,
     "similar_readers": SIMILAR_READERS_SQL,
+    "post_reach": POST_REACH_SQL,
 }
