@@ -39,8 +39,9 @@ WORDS = 5
 FREQUENT, FREQUENT_LIMIT = 24, 4_000_000
 MATCHES = (1, 2, 4, 8, 16)
 SLICE_BYTES = 16_000_000
-#: Prefix tokens in one bucket, and sets in one block of a group.
-BUCKET_TOKENS, BLOCK_SETS = 2_000_000, 2048
+#: Prefix tokens in one bucket, and sets in one block of a group.  Each bucket counts a pair anew, so
+#: fewer and larger ones shuffle fewer partial counts.
+BUCKET_TOKENS, BLOCK_SETS = 4_000_000, 2048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
