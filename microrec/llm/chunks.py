@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from itertools import repeat
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,13 @@ import pyarrow.compute as pc
 REMEMBERED = 700_000
 #: Bytes of text that a task encodes at once.
 SLICE_BYTES = 8_000_000
+#: ASCII punctuation but for the apostrophe, which joins letters in contractions.
+PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Latin letters end here; beyond it, lower-casing may depend on the library's version.
+LATIN_END = "\u0250"
+#: Byte-level models spell bytes that aren't visible Latin-1 characters with characters from 256 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
 SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -100,6 +108,7 @@ class ChunkEncoder(ChunkMemory):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
         settings = json.loads(spec)
         # With word ends as part of the pieces, white space itself gives no ids.
         self.drops_space = bool(settings["model"].get("end_of_word_suffix"))
@@ -109,8 +118,26 @@ class ChunkEncoder(ChunkMemory):
         runs = "" if self.drops_space else f"{SPACE} (?:{SPACE}|\\z)"
         self.whole = "|".join(x for x in (special, runs) if x)
 
+    def _whole_ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        """Punctuation after a letter always starts a new piece, so words and what follows them are encoded apart."""
+        parts = []
+        for chunk in chunks:
+            word = chunk.rstrip(PUNCTUATION)
+            parts.append((word, chunk[len(word) :]) if word != chunk and word[-1:].lower()[-1:].isalpha() else (chunk, ""))
+        ids: dict[str, list[int]] = {"": []}
+        slow, tokenize, drops_space = [], self.model.tokenize, self.drops_space
+        for word in {x for pair in parts for x in pair if x}:
+            bare = word.lower() if drops_space else word
+            if bare.removeprefix(" ").isalpha() and max(bare) < LATIN_END and (not drops_space or is_normalized("NFC", word)):
+                # One piece in its normal form, so it can go straight to the model.
+                ids[word] = [t.id for t in tokenize(bare.encode().decode("latin-1").translate(BYTE_SIGNS))]
+            else:
+                slow.append(word)
+        ids.update(zip(slow, self._whole_ids(slow)))
+        return [ids[word] + ids[rest] for word, rest in parts]
 
     def encode(self, texts: pa.Array, ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array (empty unless ``ids``) and the number of ids of every text.
@@ -143,7 +170,7 @@ class ChunkEncoder(ChunkMemory):
         flat = self._joined(slots) if ids else np.zeros(0, np.uint32)
         if whole.any():
             at = np.flatnonzero(whole)
-            own = self._encode(texts.take(pa.array(at)).to_pylist())
+            own = self._whole_ids(texts.take(pa.array(at)).to_pylist())
             if ids:
                 pieces = np.split(flat, np.cumsum(counts)[:-1])
                 for i, x in zip(at, own):
