@@ -189,26 +189,29 @@ def _suffix_runs(length: int, buckets: int):
                 yield from runs(part)
 
     def runs(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sure, entries = length - reach(length), {}
+        sure, entries, settled = length - reach(length), {}, {}
         for doc_id, text, anchors in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "anchors"))):
             data = text.encode()
             for anchor in anchors:
                 place, low, high = anchor >> 24, anchor >> 12 & 0xFFF, anchor & 0xFFF
                 around = (data[place : place + length - low], data[place - high : place], low)
                 entries.setdefault(around, []).append((doc_id, place))
-        settled, by_bucket = [], {}
+        by_bucket = {}
         for (suffix, before, low), places in entries.items():
             doc_id, place = places[0]
             if len(places) > 1:
-                settled += [(d, p - len(before), p - low + length) for d, p in places]
+                for d, p in places:
+                    settled.setdefault(d, []).append((p - len(before), p - low + length))
             rest = struct.pack("<?qqH", len(places) > 1, doc_id, place, low) + before
             bucket = xxhash.xxh3_64_intdigest(suffix[:sure]) % buckets
             by_bucket.setdefault(bucket, []).append((suffix, rest))
         coded = [front_code(sorted(run)) for run in by_bucket.values()]
         none = [pa.nulls(len(coded), pa.int64())] * 3
         yield pa.RecordBatch.from_arrays([pa.array(by_bucket, pa.int32()), pa.array(coded, pa.binary()), *none], names)
-        spans = [pa.array(c, pa.int64()) for c in zip(*settled)] or [pa.nulls(0, pa.int64())] * 3
-        none = [pa.nulls(len(settled), pa.int32()), pa.nulls(len(settled), pa.binary())]
+        # A long passage has many anchors but leaves one span in each document.
+        merged = [(d, a, b) for d, spans in settled.items() for a, b in merge_spans(*zip(*spans))]
+        spans = [pa.array(c, pa.int64()) for c in zip(*merged)] or [pa.nulls(0, pa.int64())] * 3
+        none = [pa.nulls(len(merged), pa.int32()), pa.nulls(len(merged), pa.binary())]
         yield pa.RecordBatch.from_arrays([*none, *spans], names)
 
     return emit
