@@ -25,10 +25,20 @@ def trim_control(col: Column) -> Column:
 
 
 def _as_decimal(col: Column) -> Column:
-    # 20 integer digits cover signed 64 bits; 18 fraction digits catch fractional ids.
+    # 20 integer digits cover signed 64 bits.
     return F.when(col.rlike(NUMBER_PATTERN), col.try_cast("decimal(38,18)"))
 
 
+def _is_whole(col: Column) -> Column:
+    """Whether a number's text denotes a whole number, judged by its digits however many there are."""
+    fraction = F.regexp_extract(col, r"[.]([0-9]*)", 1)
+    digits = F.concat(F.regexp_extract(col, r"^[+-]?([0-9]*)", 1), fraction)
+    exponent = F.coalesce(F.regexp_extract(col, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    last = F.length(F.rtrim(digits, F.lit("0")))  # digits up to the last one that isn't zero
+    whole = (last == 0) | (last <= F.length(digits) - F.length(fraction) + exponent)
+    return ~col.rlike("[.eE]") | whole
+
+
 def whole_number(col: Column, exclusive_bound: int | None = None) -> Column:
     """Parse ``col`` as a number whose value is a whole number and return it as bigint.
 
@@ -42,7 +52,7 @@ def whole_number(col: Column, exclusive_bound: int | None = None) -> Column:
         in_range = d.between(F.lit(LONG_MIN).cast("decimal(38,0)"), F.lit(LONG_MAX).cast("decimal(38,0)"))
     else:
         in_range = F.abs(d) < F.lit(exclusive_bound).cast("decimal(38,0)")
-    return F.when((d == F.floor(d)) & in_range, d.cast("decimal(38,0)").cast("bigint"))
+    return F.when(_is_whole(col) & in_range, d.cast("decimal(38,0)").cast("bigint"))
 
 
 def whole_number_issue(col: Column, exclusive_bound: int | None = None) -> Column:
@@ -57,7 +67,7 @@ def whole_number_issue(col: Column, exclusive_bound: int | None = None) -> Colum
         F.when(col.isNull() | (col == ""), F.lit("empty id"))
         .when(~col.rlike(NUMBER_PATTERN), F.lit("non-numeric id"))
         .when(d.isNull() | ~in_range, F.lit(f"id outside {limit}"))
-        .when(d != F.floor(d), F.lit("fractional id"))
+        .when(~_is_whole(col), F.lit("fractional id"))
     )
 
 

@@ -1,13 +1,10 @@
 """Cheap approximate answers about the follow graph.
 
-* :func:`graph_size` — k-minimum-values distinct counts of users and follow pairs:
-  each task keeps only the smallest hashes it saw, so little data moves; counts
-  below the sketch size are exact.
+* :func:`graph_size` — distinct counts of users and follow pairs from theta sketches.
 * :func:`follower_quantiles` — quantiles of in-edge counts from Spark's
   Greenwald–Khanna sketch, with the exact maximum.
-* :func:`heavily_followed` — accounts receiving a given share of all edges, found
-  with mergeable Misra–Gries summaries: each task keeps at most ``capacity``
-  counters, and only those are shuffled.
+* :func:`heavily_followed` — accounts receiving a given share of all edges, from a
+  frequent-items sketch.
 * :func:`approximate_pagerank` — fewer PageRank rounds plus a geometric estimate
   of the remaining ones.
 """
@@ -24,65 +21,30 @@ from pyspark.sql import functions as F
 
 from microrec.operators import graph
 
-# Hash values kept by the k-minimum-values sketch: relative error about 1/sqrt(k).
-SKETCH_SIZE = 65536
+# A theta sketch keeps 2 ** 16 hashes: relative error about 0.4%.
+SKETCH_LOG_ENTRIES = 16
 QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 QUANTILE_ACCURACY = 10000
-_SIGN = -(2**63)
 
 
-def _smallest_hashes(k: int):
-    def run(batches):
-        kept = np.empty(0, dtype=np.uint64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            h = pdf["h"].to_numpy(dtype=np.int64).view(np.uint64)
-            kept = np.unique(np.concatenate([kept, h]))[:k]
-        yield pd.DataFrame({"h": kept.view(np.int64)})
+def graph_size(edges: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """``(edges, users, pairs)``: exact edge count, estimated distinct users and pairs in one pass.
 
-    return run
-
-
-def distinct_count(hashes: DataFrame, k: int = SKETCH_SIZE) -> int:
-    """Estimated number of distinct 64-bit hashes in column ``h`` (k minimum values).
-
-    Each task keeps its k smallest distinct hashes; the k smallest of their union
-    give the estimate ``(k - 1) / u_k`` with ``u_k`` the k-th smallest hash as a
-    fraction of 2^64.  Fewer than k distinct hashes are counted exactly.
+    Theta sketches hold ``2 ** log_entries`` hashes each; smaller counts are exact.
     """
-    partial = hashes.select("h").mapInPandas(_smallest_hashes(k), "h bigint")
-    # signed order of h XOR 2^63 is the unsigned order of h
-    smallest = (
-        partial.select((F.col("h").bitwiseXOR(F.lit(_SIGN))).alias("s"))
-        .distinct()
-        .orderBy("s")
-        .limit(k)
-        .collect()
-    )
-    if len(smallest) < k:
-        return len(smallest)
-    kth = (smallest[-1]["s"] - _SIGN) + 0.5
-    return int(round((k - 1) / (kth / 2.0**64)))
 
+    def sketch(column):
+        return F.theta_sketch_agg(column, log_entries)
 
-def graph_size(edges: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """``(edges, users, pairs)``: exact edge count, estimated distinct users and pairs.
-
-    One pass over the edges feeds both sketches; each task ships at most ``k``
-    hashes per sketch.  Counts below ``k`` are exact.
-    """
-    tagged = edges.select(
-        F.xxhash64("src", "dst").alias("pair"), F.xxhash64("src").alias("a"), F.xxhash64("dst").alias("b")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_edges = tagged.count()
-        users = distinct_count(tagged.select(F.explode(F.array("a", "b")).alias("h")), k)
-        pairs = distinct_count(tagged.select(F.col("pair").alias("h")), k)
-    finally:
-        tagged.unpersist()
-    pairs = min(pairs, n_edges)
-    return edges.sparkSession.createDataFrame([(n_edges, users, pairs)], "edges bigint, users bigint, pairs bigint")
+    found = edges.agg(
+        F.count(F.lit(1)).alias("edges"),
+        sketch("src").alias("src"),
+        sketch("dst").alias("dst"),
+        sketch(F.xxhash64("src", "dst")).alias("pairs"),
+    )
+    users = F.theta_sketch_estimate(F.theta_union("src", "dst", log_entries))
+    pairs = F.least(F.theta_sketch_estimate("pairs"), F.col("edges"))
+    return found.select("edges", users.alias("users"), pairs.alias("pairs"))
 
 
 def follower_quantiles(edges: DataFrame, quantiles: tuple = QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -100,54 +62,17 @@ def follower_quantiles(edges: DataFrame, quantiles: tuple = QUANTILES, accuracy:
     return edges.sparkSession.createDataFrame(out, "q double, in_edges bigint")
 
 
-def _misra_gries(capacity: int):
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = np.partition(counts.to_numpy(), len(counts) - capacity - 1)[len(counts) - capacity - 1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf["key"].value_counts()
-            summary = reduce(summary.add(batch, fill_value=0).astype("int64"))
-        yield pd.DataFrame({"key": summary.index.astype("int64"), "c": summary.to_numpy(dtype="int64")})
-
-    return summarize
-
-
-def heavy_hitters(keys: DataFrame, capacity: int) -> tuple[DataFrame, int]:
-    """Misra–Gries estimates ``(key, c)`` of frequent keys and the total count.
-
-    Every estimate is at most the true count and at least the true count minus
-    ``total / (capacity + 1)``; keys absent from the result have a true count of at
-    most that bound.
-    """
-    total = keys.count()
-    partial = keys.select(F.col(keys.columns[0]).alias("key")).mapInPandas(_misra_gries(capacity), "key bigint, c bigint")
-    merged = partial.groupBy("key").agg(F.sum("c").alias("c"))
-    # Merging summaries: subtract the (capacity + 1)-th largest merged counter.
-    ranked = merged.orderBy(F.desc("c")).limit(capacity + 1).collect()
-    cut = ranked[capacity]["c"] if len(ranked) > capacity else 0
-    kept = merged.select("key", (F.col("c") - F.lit(cut)).alias("c")).where(F.col("c") > 0)
-    return kept, total
-
-
 def heavily_followed(edges: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
     """Users receiving at least ``share`` of all edges: ``(user_id, in_edges)``.
 
-    Counters hold ``ceil(1 / error)`` keys, so each estimate is within ``error * E``
-    below the truth; users are reported from ``(share - error) * E``, so every user
-    at ``share`` appears and none below ``share - error`` does.
+    A frequent-items sketch tracks several times ``1 / error`` users, so estimates are within
+    ``error`` of all edges; users are reported from ``share - error`` on.  At most
+    ``1 / (share - error)`` users can reach that.
     """
-    capacity = math.ceil(1.0 / error)
-    found, total = heavy_hitters(edges.select("dst"), capacity)
-    threshold = (share - error) * total
-    return found.where(F.col("c") >= F.lit(threshold)).select(F.col("key").alias("user_id"), F.col("c").alias("in_edges"))
+    tracked, most = math.ceil(5 / error), math.ceil(1 / (share - error))
+    found = edges.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(dst, {most}, {tracked})").alias("top"))
+    users = found.select("total", F.inline("top")).where(F.col("count") >= F.lit(share - error) * F.col("total"))
+    return users.select(F.col("item").alias("user_id"), F.col("count").alias("in_edges"))
 
 
 def approximate_pagerank(

@@ -121,43 +121,19 @@ def top_posts(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-# Largest prefix the exact top-k scan widens to before the shuffle-based plan is used.
-MAX_PREFIX = 50_000
-
-
-def fast_top_posts(
-    post_topics: DataFrame, reader_seeds: DataFrame, profile: list[float], k: int = DEFAULT_K, seed_rows: int = 0
+def best_candidates(
+    post_topics: DataFrame, reader_seeds: DataFrame, profile: list[float], k: int = DEFAULT_K
 ) -> DataFrame:
-    """The same rows as ``top_posts(score_posts(candidate_posts(...)), k)``, usually without a shuffle.
-
-    All topic rows are scored and the m best are taken with Spark's per-partition
-    top-k (no shuffle of the table).  Among those m rows, the reader's seeds (looked
-    up for these m ids only) and repeated rows are dropped.  The m best rows of the
-    table contain the k best remaining rows whenever at least k survive, so the
-    answer is exact; otherwise m grows fourfold.  ``seed_rows`` (topic rows matched
-    by the seeds, an upper bound on the seed rows that can rank high) sizes the first
-    scan.  Past ``MAX_PREFIX`` rows (a reader with a huge seed list near the top) the
-    shuffle-based plan answers instead.
+    """The same rows as ``top_posts(score_posts(candidate_posts(...)), k)``.
+
+    Rows are scored before repeated ones collapse, so the shuffle carries an id, a score
+    and a hash per row instead of whole vectors.
     """
-    spark = post_topics.sparkSession
-    scored = post_topics.select("post_id", "topics", cosine_to_constant(F.col("topics"), profile).alias("cosine"))
-    m = 2 * k + seed_rows
-    while m <= MAX_PREFIX:
-        head = scored.orderBy(*ranking_order()).limit(m).collect()
-        ids = list({r["post_id"] for r in head})
-        seeds = {r["post_id"] for r in reader_seeds.where(F.col("post_id").isin(ids)).select("post_id").distinct().collect()}
-        kept, seen = [], set()
-        for r in head:
-            key = (r["post_id"], tuple(r["topics"]))
-            if r["post_id"] in seeds or key in seen:
-                continue
-            seen.add(key)
-            kept.append((r["post_id"], r["cosine"]))
-        if len(kept) >= k or len(head) < m:
-            rows = [(i + 1, pid, cos) for i, (pid, cos) in enumerate(kept[:k])]
-            return spark.createDataFrame(rows, "position int, post_id bigint, cosine double")
-        m *= 4
-    return top_posts(score_posts(candidate_posts(post_topics, reader_seeds), profile), k)
+    seed_ids = reader_seeds.select("post_id").distinct()
+    scored = post_topics.select(
+        "post_id", cosine_to_constant(F.col("topics"), profile).alias("cosine"), F.xxhash64("topics").alias("_vector")
+    )
+    return top_posts(scored.join(seed_ids, "post_id", "left_anti").distinct(), k)
 
 
 def attach_content(top: DataFrame, posts: DataFrame) -> DataFrame:
@@ -176,8 +152,8 @@ def recommend_posts(
 
     ``(position, post_id, cosine, content)``; text is attached after the limit.
     """
-    profile, matched = profile_vector(post_topics, reader_seeds, reader_id)
-    top = fast_top_posts(post_topics, reader_seeds, profile, k, matched)
+    profile, _ = profile_vector(post_topics, reader_seeds, reader_id)
+    top = best_candidates(post_topics, reader_seeds, profile, k)
     return attach_content(top, posts).select("position", "post_id", "cosine", "content")
 
 
@@ -344,7 +320,7 @@ def topic_top_posts(post_topics: DataFrame, k: int = TOPIC_EXAMPLES) -> DataFram
     partial = rows.mapInPandas(_topic_top_rows(k), schema="topic int, post_id bigint, vh bigint, weight double")
     merged = partial.dropDuplicates(["topic", "post_id", "vh"])
     top = top_k_per_group(
-        merged, ["topic"], [F.desc("weight"), F.asc("post_id")], k, salt_cols=["post_id", "vh"]
+        merged, ["topic"], [F.desc("weight"), F.asc("post_id")], k
     )
     return top.select("topic", "position", "post_id", "weight")
 
@@ -352,33 +328,42 @@ def topic_top_posts(post_topics: DataFrame, k: int = TOPIC_EXAMPLES) -> DataFram
 # ------------------------------------------------------------ approximate searches
 
 PROBES = 3
-# Below this many distinct rows the exact search is as cheap as the bucketed one.
-EXACT_BELOW = 5000
+CANDIDATES_PER_NEIGHBOUR = 20
 
 
-def _top_positions(col: str, m: int):
-    """Positions of the m largest positive values of an array column."""
+def _probed_topics(col: str, probes: int, sizes: dict[int, int], rows: int):
+    """The heaviest topics of a mixture: at least ``probes``, and as many as hold ``rows`` rows."""
+    held = F.create_map(*[F.lit(x) for item in (sizes or {0: 0}).items() for x in item])
     ranked = F.sort_array(F.transform(col, lambda w, i: F.struct(w.alias("w"), i.alias("p"))), asc=False)
-    return F.transform(F.filter(F.slice(ranked, 1, m), lambda s: s["w"] > 0), lambda s: s["p"])
+    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.array().cast("array<int>").alias("topics"))
+
+    def add(found, topic):
+        more = F.struct(
+            (found["n"] + F.coalesce(F.try_element_at(held, topic["p"]), F.lit(0))).cast("bigint").alias("n"),
+            F.array_append(found["topics"], topic["p"]).alias("topics"),
+        )
+        return F.when((topic["w"] > 0) & ((F.size(found["topics"]) < probes) | (found["n"] < rows)), more).otherwise(found)
+
+    return F.aggregate(ranked, start, add, lambda found: found["topics"])
 
 
 def approx_post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
     """Ten similar posts per post from a multi-probe topic-bucket search.
 
     Every distinct non-zero row is filed under its dominant topic.  A row looks
-    for neighbours only among the rows filed under its ``probes`` heaviest topics,
-    scored exactly by the blocked search.  Cost falls from all pairs to roughly
-    ``probes / topics`` of them; lists may miss neighbours filed elsewhere.  Tables
-    of fewer than ``EXACT_BELOW`` rows are searched exactly.
+    for neighbours only among the rows filed under its heaviest topics, scored exactly by
+    the blocked search: under ``probes`` of them, and under more where these hold fewer
+    than ``CANDIDATES_PER_NEIGHBOUR * k`` rows.  Cost falls from all pairs to roughly
+    ``probes / topics`` of them; lists may miss neighbours filed elsewhere.
     """
     rows = distinct_rows(post_topics).where(~is_all_zero(F.col("topics")))
-    if rows.limit(EXACT_BELOW).count() < EXACT_BELOW:
-        return post_neighbours(post_topics, k)
+    # One count per topic.
+    sizes = {r["bucket"]: r["count"] for r in rows.groupBy(argmax(F.col("topics")).alias("bucket")).count().collect()}
     queries = rows.select(
         F.col("post_id").alias("qkey"),
         F.xxhash64("topics").alias("qtag"),
         F.col("topics").alias("qvec"),
-        F.explode(_top_positions("topics", probes)).alias("bucket"),
+        F.explode(_probed_topics("topics", probes, sizes, CANDIDATES_PER_NEIGHBOUR * k)).alias("bucket"),
     )
     items = rows.select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"), argmax(F.col("topics")).alias("bucket"))
     matches = top_k_matches(queries, items, k, exclude_same_key=True, bucket="bucket")
@@ -413,7 +398,8 @@ def build_topic_index(post_topics: DataFrame, path: str, mode: str = "error") ->
 
 
 def approx_top_posts(
-    index_path: str, profile: list[float], reader_seeds: DataFrame, k: int = DEFAULT_K, slack: float = 0.0
+    index_path: str, profile: list[float], reader_seeds: DataFrame, k: int = DEFAULT_K, slack: float = 0.0,
+    seed_rows: int = 0,
 ) -> DataFrame:
     """Top k posts for a profile from the topic index, reading only promising buckets.
 
@@ -422,7 +408,8 @@ def approx_top_posts(
     results; then every bucket whose bound reaches the k-th score found (plus
     ``slack``) is read as well.  With ``slack = 0`` the answer equals the exact one;
     a positive slack skips more buckets and can lose at most ``slack`` on the k-th
-    score.  Bucket filters prune whole partitions of the stored index.
+    score.  Bucket filters prune whole partitions of the stored index.  ``seed_rows``,
+    the number of rows that the seeds match, sizes the first read.
     """
     import numpy as np
 
@@ -445,7 +432,7 @@ def approx_top_posts(
         reverse=True,
     )
     first, held = [], 0
-    need = k + len(seed_ids.limit(10 * k + 1).collect())
+    need = k + seed_rows
     for bound, bucket, count in scored_buckets:
         if held >= need:
             break

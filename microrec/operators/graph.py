@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microrec.operators.skew import find_hot_keys, shuffle_partitions, split_join
+from microrec.operators.skew import find_hot_keys, split_join
 from microrec.session import cut_lineage
 
 PAGERANK_ROUNDS = 20
@@ -40,16 +40,15 @@ EDGES_PER_PARTITION = 2_000_000
 def loop_partitions(edges: DataFrame) -> int:
     """Partitions for a graph loop's state, from the number of edges.
 
-    Between the cluster's core count and ``spark.sql.shuffle.partitions``: every
-    round repartitions explicitly (to keep edges and values co-partitioned), which
-    adaptive execution cannot shrink, so a small graph must not get hundreds of
-    nearly empty tasks per round.
+    At least one per core, and as many as the edges need: every round repartitions
+    explicitly (to keep edges and values co-partitioned), which adaptive execution
+    neither shrinks nor splits.
     """
     spark = edges.sparkSession
     rows = edges.count()
     cores = spark.sparkContext.defaultParallelism
     wanted = -(-rows // EDGES_PER_PARTITION)
-    return int(max(cores, min(shuffle_partitions(edges), wanted)))
+    return int(max(cores, wanted))
 
 
 def graph_users(edges: DataFrame) -> DataFrame:
@@ -140,7 +139,8 @@ def pagerank_rounds(
                 "user_id",
                 (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
             )
-            if r % checkpoint_every == 0:
+            # With hot keys a round reads the last one twice, so its plan must not grow.
+            if hot.keys or r % checkpoint_every == 0:
                 values = cut_lineage(values)
             yield PageRankRound(r, values)
     finally:
@@ -240,7 +240,6 @@ def label_propagation(
     edges: DataFrame,
     rounds: int = PROPAGATION_ROUNDS,
     track_changes: bool = False,
-    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> PropagationRun:
     """Communities by synchronous majority vote over neighbours' labels.
 
@@ -250,8 +249,11 @@ def label_propagation(
     """
     spark = edges.sparkSession
     parts = loop_partitions(edges)
-    pairs = vote_pairs(edges).repartition(parts, "y").persist(StorageLevel.MEMORY_AND_DISK)
-    hot = find_hot_keys(pairs, "y", weight="w", partitions=parts)
+    pairs = vote_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = find_hot_keys(pairs, "y", partitions=parts)
+    # A popular account's voters are spread by voter; all others lie where their labels are.
+    cold = pairs.where(~hot.is_hot(F.col("y"))).repartition(parts, "y").persist(StorageLevel.MEMORY_AND_DISK)
+    popular = pairs.where(hot.is_hot(F.col("y"))).repartition(parts, "x").persist(StorageLevel.MEMORY_AND_DISK)
 
     # Mirrored pairs hold every user as a voter x.
     users = pairs.select(F.col("x").alias("user_id")).distinct()
@@ -259,13 +261,15 @@ def label_propagation(
     stats = []
     for r in range(1, rounds + 1):
         previous = labels
-        votes = split_join(pairs, previous, "y", "user_id", hot)
+        votes = cold.join(previous, cold["y"] == previous["user_id"])
+        if hot.keys:
+            leaders = previous.where(hot.is_hot(F.col("user_id")))  # at most one per partition
+            votes = votes.unionByName(popular.join(F.broadcast(leaders), popular["y"] == leaders["user_id"]))
         tally = votes.groupBy("x", "label").agg(F.sum("w").alias("n"))
         # Every user is an endpoint of some edge, so every user receives votes.
         best = tally.groupBy("x").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"))
         labels = best.select(F.col("x").alias("user_id"), F.col("b.label").alias("label"))
-        if track_changes or r % checkpoint_every == 0 or r == rounds:
-            labels = cut_lineage(labels)
+        labels = cut_lineage(labels)
         if track_changes:
             moved = labels.join(previous.withColumnRenamed("label", "prev"), "user_id")
             stats.append(
@@ -275,7 +279,8 @@ def label_propagation(
                     F.count_distinct("label").alias("communities"),
                 )
             )
-    pairs.unpersist()
+    for table in (pairs, cold, popular):
+        table.unpersist()
     history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame([], "round int, changed bigint, communities bigint")
     return PropagationRun(
         communities=labels.select("user_id", F.col("label").alias("community")),

@@ -1,9 +1,6 @@
 """Ranking helpers that never pull an unbounded group into one task.
 
-* :func:`top_k_per_group` keeps the k best rows of every group in two window
-  passes: first within (group, salt) slices, then within the group over at most
-  ``k * salt_buckets`` survivors, so a group holding a third of all rows is
-  spread over ``salt_buckets`` tasks.
+* :func:`top_k_per_group` keeps the k best rows of every group with one window.
 * :func:`number_rows` numbers a globally sorted DataFrame 1..n without a
   single-partition window: rows are range-partitioned by the sort, each task
   counts its rows, and the (one row per partition) offsets are broadcast back.
@@ -14,36 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from microrec.operators.skew import shuffle_partitions
 from microrec.session import cut_lineage
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    k: int,
-    position: str = "position",
-    salt_cols: list[str] | None = None,
-    salt_buckets: int | None = None,
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, position: str = "position") -> DataFrame:
     """Keep the ``k`` first rows of every group under ``order``, numbered 1..k.
 
-    ``salt_cols`` identify a row (e.g. its id); their hash spreads each group over
-    ``salt_buckets`` slices for the first pass.  ``order`` must be a total order
-    for the result to be deterministic.
+    Spark keeps each group's ``k`` first rows per task before the shuffle, so a group holding a
+    third of all rows reaches its task as a few.  ``order`` must be a total order for the
+    result to be deterministic.
     """
-    buckets = salt_buckets or shuffle_partitions(df)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or [])]), F.lit(buckets)) if salt_cols else F.lit(0)
-    first = Window.partitionBy(*[F.col(c) for c in group_cols], F.col("_salt")).orderBy(*order)
-    survivors = (
-        df.withColumn("_salt", salt)
-        .withColumn("_rn", F.row_number().over(first))
-        .where(F.col("_rn") <= k)
-        .drop("_salt", "_rn")
-    )
-    final = Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy(*order)
-    return survivors.withColumn(position, F.row_number().over(final).cast("int")).where(F.col(position) <= k)
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(position, F.row_number().over(window).cast("int")).where(F.col(position) <= k)
 
 
 def number_rows(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
@@ -67,7 +46,3 @@ def number_rows(df: DataFrame, order: list[Column], position: str = "position")
         "*", (F.coalesce(F.col("_off"), F.lit(0)) + within + 1).cast("int").alias(position)
     )
     return numbered.drop("_pid", "_mid", "_off")
-
-
-def global_partitions(df: DataFrame) -> int:
-    return shuffle_partitions(df)

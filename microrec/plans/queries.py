@@ -9,6 +9,8 @@ below the session's checkpoint folder and return what was written.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,6 @@ from microrec.sources.follows import malformed_follow_lines
 from microrec.sources.libsvm import malformed_term_count_lines, read_term_vectors as _read_term_vectors
 from microrec.sources.libsvm import read_seeds as _read_seeds
 from microrec.sources.posts import malformed_post_lines, post_line_quality as _post_line_quality
-from microrec.sources.posts import read_posts
 from microrec.streaming import counts, inference, ingest, scoring
 from microrec.streaming.common import read_appended, run_until_caught_up
 
@@ -107,8 +108,8 @@ def score_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER) -
 def top_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
     t = Tables(spark, tables_dir)
     seeds = _reader(t, reader_id)
-    profile, matched = content.profile_vector(t.post_topics(), seeds, reader_id)
-    return content.fast_top_posts(t.post_topics(), seeds, profile, k, matched)
+    profile, _ = content.profile_vector(t.post_topics(), seeds, reader_id)
+    return content.best_candidates(t.post_topics(), seeds, profile, k)
 
 
 def recommend_posts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
@@ -257,10 +258,6 @@ def export_related_users(spark: SparkSession, tables_dir: str, user_id: int = US
     return lines
 
 
-def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_posts(Tables(spark, tables_dir).post_lines())
-
-
 def post_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return content.post_neighbours(Tables(spark, tables_dir).post_topics())
 
@@ -277,23 +274,32 @@ def topic_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ topic model
 
 
-def _topic_workspace(spark: SparkSession, tables_dir: str) -> str:
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+def _topic_workspace(spark: SparkSession, tables_dir: str, table: str = "term_count_lines") -> str:
+    """Folder for what derives from a table as it is now: a changed table gets another one."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()
+    digest = hashlib.sha1(f"{path} {state[0]} {state[1]}".encode()).hexdigest()[:12]
     return workspace_path(spark, f"topics-{digest}")
 
 
 def _train(spark: SparkSession, tables_dir: str) -> topics.TrainedTopics:
+    """Fit into a fresh folder and list it once it is complete, so no model meets another fit's mixtures."""
     ws = _topic_workspace(spark, tables_dir)
-    t = Tables(spark, tables_dir)
-    return topics.train_topics(spark, t.term_vectors(), ws, f"{ws}/model", f"{ws}/post_topics", mode="overwrite")
+    fit = f"{ws}/fit-{uuid.uuid4().hex[:12]}"
+    vectors = Tables(spark, tables_dir).term_vectors()
+    trained = topics.train_topics(spark, vectors, fit, f"{fit}/model", f"{fit}/post_topics")
+    listed = spark.createDataFrame([(fit, time.time())], "fit string, finished double")
+    listed.write.mode("append").parquet(f"{ws}/fits")
+    return trained
 
 
 def _stored_model(spark: SparkSession, tables_dir: str) -> str:
-    """Workspace of the topic model fitted on these tables, fitting it if none is stored yet."""
-    ws = _topic_workspace(spark, tables_dir)
-    if not path_exists(spark, f"{ws}/post_topics/_SUCCESS"):
+    """Folder of the latest topic model fitted on these tables, fitting one if none is stored yet."""
+    fits = f"{_topic_workspace(spark, tables_dir)}/fits"
+    if not path_exists(spark, f"{fits}/_SUCCESS"):
         _train(spark, tables_dir)
-    return ws
+    return spark.read.parquet(fits).orderBy(F.desc("finished")).first()["fit"]
 
 
 def train_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,11 +434,11 @@ def approx_recommend_posts(spark: SparkSession, tables_dir: str, reader_id: int
     """Top k posts for one reader from the bucketed topic index (built once per application)."""
     t = Tables(spark, tables_dir)
     seeds = _reader(t, reader_id)
-    profile, _ = content.profile_vector(t.post_topics(), seeds, reader_id)
-    ws = _topic_workspace(spark, tables_dir) + "-index"
+    profile, matched = content.profile_vector(t.post_topics(), seeds, reader_id)
+    ws = _topic_workspace(spark, tables_dir, "post_topics") + "-index"
     if not path_exists(spark, f"{ws}/bounds/_SUCCESS"):
         content.build_topic_index(t.post_topics(), ws, mode="overwrite")
-    return content.approx_top_posts(ws, profile, seeds, k)
+    return content.approx_top_posts(ws, profile, seeds, k, seed_rows=matched)
 
 
 def similar_readers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,5 +114,5 @@ def test_index_search_equals_exact_top_posts(spark, tmp_path):
     profile, _ = content.profile_vector(table, seeds)
     content.build_topic_index(table, str(tmp_path / "index"))
     got = [(r["position"], r["post_id"]) for r in content.approx_top_posts(str(tmp_path / "index"), profile, seeds, 10).collect()]
-    want = [(r["position"], r["post_id"]) for r in content.fast_top_posts(table, seeds, profile, 10).collect()]
+    want = [(r["position"], r["post_id"]) for r in content.best_candidates(table, seeds, profile, 10).collect()]
     assert sorted(got) == sorted(want)

@@ -1,6 +1,7 @@
 """Content recommendation: profiles, candidates, cosine scoring, top-k and text."""
 
 import math
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -135,7 +136,7 @@ def test_topic_top_posts_matches_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_fast_top_posts_equals_the_shuffle_plan(spark):
+def test_best_candidates_equal_scoring_after_deduplication(spark):
     import random
 
     rnd = random.Random(9)
@@ -152,6 +153,16 @@ def test_fast_top_posts_equals_the_shuffle_plan(spark):
     s = seeds(spark, seed_ids)
     profile, _ = content.profile_vector(df, s)
     for k in (1, 10, 60):
-        fast = [tuple(r) for r in content.fast_top_posts(df, s, profile, k).orderBy("position").collect()]
+        fast = [tuple(r) for r in content.best_candidates(df, s, profile, k).orderBy("position").collect()]
         slow = [tuple(r) for r in content.top_posts(content.score_posts(content.candidate_posts(df, s), profile), k).orderBy("position").collect()]
         assert [(p, i) for p, i, _ in fast] == [(p, i) for p, i, _ in slow]
+
+
+def test_cosine_never_exceeds_one(spark):
+    rnd = random.Random(9)
+    vectors = [[rnd.random() for _ in range(50)] for _ in range(200)]
+    for v in vectors[:5]:
+        rows = [(i, [x * s for x in v]) for i, s in enumerate((1.0, 0.1, 0.3, 7.7))] + [(9, [0.0] * 50)]
+        df = spark.createDataFrame(rows, "post_id bigint, topics array<double>")
+        scores = {r["post_id"]: r["cosine"] for r in content.score_posts(df, v).collect()}
+        assert scores.pop(9) is None and all(1 - 1e-12 <= s <= 1 for s in scores.values())

@@ -115,3 +115,17 @@ def test_community_sizes_positions(spark):
     edges = edges_df(spark, COMMUNITY_EDGES)
     sizes = [tuple(r) for r in users.community_sizes(graph.label_propagation(edges, 5).communities).orderBy("position").collect()]
     assert sizes == [(1, 1, 4), (2, 5, 4), (3, 9, 1), (4, 10, 1)]
+
+
+def test_popular_account_does_not_change_labels(spark):
+    edges = [(i, 0) for i in range(1, 400)] + [(i, i % 7 + 1) for i in range(8, 400)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    labels = {i: i for i in range(400)}
+    for _ in range(3):
+        votes = {i: {} for i in labels}
+        for a, b in edges:
+            votes[a][labels[b]] = votes[a].get(labels[b], 0) + 1
+            votes[b][labels[a]] = votes[b].get(labels[a], 0) + 1
+        labels = {i: min(v, key=lambda x: (-v[x], x)) for i, v in votes.items()}
+    got = graph.label_propagation(df, rounds=3).communities.collect()
+    assert {r["user_id"]: r["community"] for r in got} == labels

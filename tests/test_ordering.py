@@ -22,7 +22,7 @@ def test_top_k_per_group_with_a_huge_group(spark):
     df = spark.createDataFrame(rows, "g bigint, id bigint, v double")
     got = sorted(
         (r["g"], r["position"], r["id"])
-        for r in top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 3, salt_cols=["id"], salt_buckets=16).collect()
+        for r in top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 3).collect()
     )
     want = []
     for g in sorted({r[0] for r in rows}):

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from microrec.sources.follows import malformed_follow_lines, read_follows
 from microrec.sources.libsvm import malformed_term_count_lines, read_seeds, read_term_vectors
@@ -92,3 +93,12 @@ def test_seed_line_error(spark):
     df = spark.createDataFrame([(1, "oops")], "reader_id bigint, line string")
     with pytest.raises(PySparkException, match="malformed seed line"):
         read_seeds(df).collect()
+
+
+def test_fractional_ids_of_any_length_are_rejected(spark):
+    from microrec.functions.text import whole_number, whole_number_issue
+
+    texts = {"8.0000000000000000001": None, "1e-19": None, "8.000": 8, "80e-1": 8, "85e-1": None, "0e-30": 0, "3.4E3": 3400, ".5": None, "-12.50e1": -125}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", whole_number(F.col("t")).alias("n"), whole_number_issue(F.col("t")).alias("why"))
+    for row in df.collect():
+        assert row["n"] == texts[row["t"]] and (row["why"] is None) == (row["n"] is not None)
