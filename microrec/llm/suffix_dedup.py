@@ -35,6 +35,8 @@ from microrec.session import scratch_path
 LENGTH = 400
 #: Suffixes that meet in one task on average.
 BUCKET_SUFFIXES = 60_000
+#: Bytes of text whose anchors are found at once; this takes about 60 times as much memory.
+ANCHOR_BYTES = 2_000_000
 SPANS_SCHEMA = "doc_id long, start long, end long"
 _RNG = np.random.default_rng(7)
 _BYTE = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,7 +98,7 @@ def _anchor_rows(length: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=ANCHOR_BYTES):
                 data, ends = _bytes_of(part.column("text"))
                 place, low, high = find_anchors(data, ends, length)
                 view, sure = memoryview(data.tobytes()), length - reach(length)
