@@ -39,6 +39,8 @@ WORDS = 5
 FREQUENT, FREQUENT_LIMIT = 24, 4_000_000
 MATCHES = (1, 2, 4, 8, 16)
 SLICE_BYTES = 16_000_000
+#: Bytes of text whose prefixes are picked at once; the ordered tokens take about ten times as much memory.
+PREFIX_BYTES = 4_000_000
 #: Prefix tokens in one bucket, and sets in one block of a group.  Each bucket counts a pair anew, so
 #: fewer and larger ones shuffle fewer partial counts.
 BUCKET_TOKENS, BLOCK_SETS = 4_000_000, 2048
@@ -105,7 +107,7 @@ def _prefixes(frequent: np.ndarray, buckets: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, limit=SLICE_BYTES):
+            for part in text_slices(batch, limit=PREFIX_BYTES):
                 sets = {set_id(x): x for x in shingle_sets(part.column("text")) if len(x)}
                 if sets:
                     yield from blocks(np.fromiter(sets, np.int64), list(sets.values()))

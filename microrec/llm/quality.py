@@ -76,9 +76,13 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     )
 
 
+#: Bytes of text that are described at once; this takes about 20 times as much memory.
+STATISTICS_BYTES = 2_000_000
+
+
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, limit=STATISTICS_BYTES):
             rows = text_statistics(part.column("text"))
             values = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1])
             yield pa.RecordBatch.from_arrays(

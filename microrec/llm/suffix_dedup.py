@@ -36,7 +36,7 @@ LENGTH = 400
 #: Suffixes that meet in one task on average.
 BUCKET_SUFFIXES = 60_000
 #: Bytes of text whose anchors are found at once; this takes about 60 times as much memory.
-ANCHOR_BYTES = 2_000_000
+ANCHOR_BYTES = 1_000_000
 SPANS_SCHEMA = "doc_id long, start long, end long"
 _RNG = np.random.default_rng(7)
 _BYTE = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
