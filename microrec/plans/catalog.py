@@ -1,12 +1,15 @@
 """A folder of input tables, one Parquet table per name.
 
-The five inputs of the recommender:
+The inputs of the recommender:
 
 * ``post_lines``: raw post dump lines (``line``);
 * ``follow_lines``: raw follow-list lines (``line``);
 * ``term_count_lines``: LIBSVM term counts per post (``line``);
 * ``post_topics``: stored topic mixtures (``post_id``, ``topics``);
-* ``seed_lines``: LIBSVM lines of posts each reader liked (``reader_id``, ``line``).
+* ``seed_lines``: LIBSVM lines of posts each reader liked (``reader_id``, ``line``);
+* ``post_topics_next``: mixtures stored by the model run after that of ``post_topics``;
+* ``post_authors``: who wrote each post (``post_id``, ``author_id``);
+* ``post_likes``: the log of likes (``reader_id``, ``post_id``, ``liked_at``).
 """
 
 from __future__ import annotations
@@ -49,6 +52,12 @@ class Tables:
     def post_topics(self) -> DataFrame:
         return spread(as_topic_table(self.spark.read.parquet(self.path("post_topics"))))
 
+    def post_topics_next(self) -> DataFrame:
+        return spread(as_topic_table(self.spark.read.parquet(self.path("post_topics_next"))))
+
+    def post_authors(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("post_authors")).select("post_id", "author_id")
+
     # parsed views
     def edges(self) -> DataFrame:
         return read_follows(self.follow_lines())

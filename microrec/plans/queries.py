@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microrec.operators import approx, content, graph, topics, users
+from microrec.operators import approx, authors, content, drift, graph, topics, users
 from microrec.plans import jobs
 from microrec.plans.catalog import Tables
 from microrec.session import cut_lineage, path_exists, scratch_path, workspace_path
@@ -24,7 +24,7 @@ from microrec.sources.follows import malformed_follow_lines
 from microrec.sources.libsvm import malformed_term_count_lines, read_term_vectors as _read_term_vectors
 from microrec.sources.libsvm import read_seeds as _read_seeds
 from microrec.sources.posts import malformed_post_lines, post_line_quality as _post_line_quality
-from microrec.streaming import counts, inference, ingest, scoring
+from microrec.streaming import counts, inference, ingest, scoring, trending
 from microrec.streaming.common import read_appended, run_until_caught_up
 
 READER = content.DEFAULT_READER
@@ -451,3 +451,37 @@ def post_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readers per post among everyone's ten best candidates."""
     t = Tables(spark, tables_dir)
     return content.post_reach(t.post_topics(), t.seeds())
+
+
+# ------------------------------------------------------------------ authors, likes and later runs
+
+
+def who_to_follow(spark: SparkSession, tables_dir: str, k: int = users.SUGGESTION_COUNT) -> DataFrame:
+    """For every user, the accounts that most of the users they follow also follow."""
+    return users.who_to_follow(_typed_edges(spark, tables_dir), k)
+
+
+def influential_posts(spark: SparkSession, tables_dir: str, k: int = authors.TOPIC_AUTHORS) -> DataFrame:
+    """Every topic's most influential authors, each with their most typical post."""
+    t = Tables(spark, tables_dir)
+    return authors.influential_posts(t.post_topics(), t.post_authors(), graph.pagerank(t.edges()).ranks, k)
+
+
+def community_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each community of the follow graph writes about."""
+    t = Tables(spark, tables_dir)
+    return authors.community_topics(t.post_topics(), t.post_authors(), graph.label_propagation(t.edges()).communities)
+
+
+def topic_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each reader's profile moves from one topic-model run to the next."""
+    t = Tables(spark, tables_dir)
+    return drift.topic_drift(t.post_topics(), t.post_topics_next(), t.seeds())
+
+
+def stream_trending_posts(spark: SparkSession, tables_dir: str, k: int = trending.TRENDING) -> DataFrame:
+    """Stream the log of likes and return every day's most liked posts once caught up."""
+    d = _stream_dirs(spark, "stream-trending")
+    q = trending.start_daily_likes(spark, tables_dir, d["table"], d["checkpoint"], pattern="post_likes.parquet")
+    run_until_caught_up(q)
+    return trending.trending_posts(spark, d["table"], k)

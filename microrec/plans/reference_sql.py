@@ -401,6 +401,45 @@ POST_REACH_SQL = (
     + "\nSELECT post_id, count(DISTINCT reader_id) AS readers FROM top GROUP BY post_id"
 )
 
+WHO_TO_FOLLOW_SQL = f"""WITH {EDGES_CTE},
+pairs AS (SELECT DISTINCT src, dst FROM edges),
+common AS (
+  SELECT a.src AS user_id, b.dst AS suggested_id, count(DISTINCT a.dst) AS common
+  FROM pairs a JOIN pairs b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY common DESC, suggested_id) AS INTEGER) AS position,
+       suggested_id, common
+FROM common ANTI JOIN pairs ON pairs.src = common.user_id AND pairs.dst = common.suggested_id
+QUALIFY position <= 10"""
+
+INFLUENTIAL_POSTS_SQL = f"""WITH typical AS (
+  SELECT topic, author_id, post_id, weight FROM ({DOMINANT_TOPICS_SQL}) JOIN post_authors USING (post_id)
+  WHERE topic IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, author_id ORDER BY weight DESC, post_id) = 1
+)
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY round(rank, 9) DESC, author_id) AS INTEGER) AS position,
+       author_id, rank, post_id, weight
+FROM typical JOIN ({PAGERANK_SQL}) r ON r.user_id = author_id
+QUALIFY position <= 10"""
+
+COMMUNITY_TOPICS_SQL = f"""WITH {TOPICS_CTE},
+written AS (
+  SELECT community, author_id, topics FROM topic_rows JOIN post_authors USING (post_id)
+  JOIN ({LABEL_PROPAGATION_SQL}) c ON c.user_id = author_id WHERE list_max(topics) > 0
+),
+means AS (
+  SELECT community, i, avg(v) AS v FROM (
+    SELECT community, unnest(topics) AS v, generate_subscripts(topics, 1) AS i FROM written) GROUP BY ALL
+)
+SELECT community, any_value(authors) AS authors, any_value(posts) AS posts, list(v ORDER BY i) AS topics
+FROM means JOIN (SELECT community, count(DISTINCT author_id) AS authors, count(*) AS posts FROM written GROUP BY ALL)
+USING (community) GROUP BY community"""
+
+STREAM_TRENDING_POSTS_SQL = """SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY readers DESC, post_id) AS INTEGER) AS position,
+       post_id, readers
+FROM (SELECT CAST(liked_at AS DATE) AS day, post_id, count(DISTINCT reader_id) AS readers FROM post_likes GROUP BY ALL)
+QUALIFY position <= 10"""
+
 # name of each query -> its reference SQL
 BY_QUERY = {
     "read_follows": READ_FOLLOWS_SQL,
@@ -442,4 +481,8 @@ BY_QUERY = {
     "suggest_follows": SUGGEST_FOLLOWS_SQL,
     "similar_readers": SIMILAR_READERS_SQL,
     "post_reach": POST_REACH_SQL,
+    "who_to_follow": WHO_TO_FOLLOW_SQL,
+    "influential_posts": INFLUENTIAL_POSTS_SQL,
+    "community_topics": COMMUNITY_TOPICS_SQL,
+    "stream_trending_posts": STREAM_TRENDING_POSTS_SQL,
 }

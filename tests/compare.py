@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("follow_lines", "post_lines", "term_count_lines", "post_topics", "seed_lines")
+TABLES = ("follow_lines", "post_lines", "term_count_lines", "post_topics", "seed_lines", "post_authors", "post_likes")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

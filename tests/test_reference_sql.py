@@ -27,6 +27,8 @@ ODD = [
     "orphan_topic_vectors",
     "validate_post_topics",
     "topic_top_posts",
+    "who_to_follow",
+    "stream_trending_posts",
 ]
 
 
