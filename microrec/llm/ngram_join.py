@@ -44,6 +44,8 @@ PREFIX_BYTES = 4_000_000
 #: Prefix tokens in one bucket, and sets in one block of a group.  Each bucket counts a pair anew, so
 #: fewer and larger ones shuffle fewer partial counts.
 BUCKET_TOKENS, BLOCK_SETS = 4_000_000, 2048
+#: Pairs that a task counts at once.
+PAIRS_AT_ONCE = 250_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,7 +93,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
         for part in text_slices(batch, limit=SLICE_BYTES):
-            sets = shingle_sets(part.column("text"))
+            sets = [x for texts in text_slices(part, limit=PREFIX_BYTES) for x in shingle_sets(texts.column("text"))]
             ids = [set_id(x) for x in sets]
             own = [part.column("doc_id"), ids, [len(x) for x in sets]]
             none = pa.nulls(len(part), pa.int64())
@@ -158,46 +160,79 @@ POSTING_NAMES = [c.split()[0] for c in POSTING_SCHEMA.split(", ")]
 PAIR_SCHEMA = "a long, b long, n_a long, n_b long, rest long, crowded boolean, shared long"
 
 
+def _entries(table: pa.Table, first: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Sorted distinct ``token << 32 | set`` of one bucket, for tokens that several sets have."""
+    blocks = [[np.frombuffer(x.as_buffer(), np.uint32) for x in table[c]] for c in ("tokens", "places")]
+    entry, at = np.empty(sum(map(len, blocks[0])), np.int64), 0
+    for token, place, f in zip(*blocks, first):
+        part = entry[at : at + len(token)]
+        part[:] = token
+        part <<= 32
+        part |= group[f : f + int(place.max()) + 1][place]
+        at += len(token)
+    entry.sort()
+    entry = entry[np.diff(entry, prepend=-1) != 0]
+    fresh = np.diff(entry >> 32, prepend=-1, append=-1) != 0
+    return entry[~(fresh[:-1] & fresh[1:])]
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets with tokens in common within one bucket, and how many."""
     table = pa.Table.from_batches(batches)
     sets = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 4) for x in table["sets"]]
     first = np.cumsum([0] + [len(x) for x in sets])
-    place = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) + f for x, f in zip(table["places"], first)])
-    token = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["tokens"]])
     known, same = np.unique(np.concatenate(sets), axis=0, return_inverse=True)
     # A set may have come from several slices, and with another prefix length from each.
     ids, start, group = np.unique(known[:, 0], return_index=True, return_inverse=True)
     size, crowded = known[start, 1], np.maximum.reduceat(known[:, 3], start) > 0
     prefix = np.minimum.reduceat(known[:, 2], start)
-    entry = np.unique(token.astype(np.int64) << 32 | group[same.ravel()[place]])
+    entry = _entries(table, first, group[same.ravel()])
     token, own = entry >> 32, entry & 0xFFFFFFFF
     starts = np.flatnonzero(np.diff(token, prepend=-1))
     counts = np.diff(np.append(starts, len(token)))
 
-    def tallied(keys: list[np.ndarray]) -> pa.RecordBatch:
-        key, shared = np.unique(np.concatenate(keys), return_counts=True)
-        a, b = key // len(ids), key % len(ids)
+    def keys() -> Iterator[np.ndarray]:
+        """Pairs of sets, once for every token that they share."""
+        for m in np.unique(counts):
+            lists = starts[counts == m]
+            for k in range(1, m):  # members k places apart
+                for part in np.array_split(lists, -(-len(lists) * int(m - k) // PAIRS_AT_ONCE)):
+                    left = (part[:, None] + np.arange(m - k)).ravel()
+                    a, b = own[left], own[left + k]
+                    near = np.minimum(size[a], size[b]) * 4 >= np.maximum(size[a], size[b]) * 3
+                    yield a[near] * len(ids) + b[near]
+
+    def described(pairs: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        a, b = pairs // len(ids), pairs % len(ids)
         rest = np.maximum(size[a] - prefix[a], size[b] - prefix[b])
         columns = [ids[a], ids[b], size[a], size[b], rest, crowded[a] & crowded[b], shared]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in PAIR_SCHEMA.split(", ")])
 
-    keys, held = [], 0
-    for m in np.unique(counts[counts > 1]):
-        lists = starts[counts == m]
-        step = max(1, 2_000_000 // int(m))
-        for k in range(1, m):  # members k places apart
-            for part in np.array_split(lists, -(-len(lists) * int(m - k) // step)):
-                left = (part[:, None] + np.arange(m - k)).ravel()
-                a, b = own[left], own[left + k]
-                near = np.minimum(size[a], size[b]) * 4 >= np.maximum(size[a], size[b]) * 3
-                keys.append(a[near] * len(ids) + b[near])
-                held += len(keys[-1])
-                if held > 4_000_000:
-                    yield tallied(keys)
-                    keys, held = [], 0
-    if held:
-        yield tallied(keys)
+    pairs = shared = np.zeros(0, np.int64)
+    waiting, held = [], 0
+    for found in keys():
+        waiting.append(found)
+        held += len(found)
+        if held >= PAIRS_AT_ONCE:
+            pairs, shared = _added(pairs, shared, np.concatenate(waiting))
+            waiting, held = [], 0
+            if len(pairs) > 4 * PAIRS_AT_ONCE:
+                yield described(pairs, shared)
+                pairs = shared = np.zeros(0, np.int64)
+    if held or len(pairs):
+        yield described(*_added(pairs, shared, np.concatenate([pairs[:0], *waiting])))
+
+
+def _added(pairs: np.ndarray, shared: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct pairs and their counts, with every pair in ``found`` counted once more."""
+    found, times = np.unique(found, return_counts=True)
+    if not len(pairs):
+        return found, times
+    at = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
+    old = pairs[at] == found
+    shared[at[old]] += times[old]
+    at = np.searchsorted(pairs, found[~old])
+    return np.insert(pairs, at, found[~old]), np.insert(shared, at, times[~old])
 
 
 def _intersections(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -312,19 +347,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = stored(verified(grouped, "set_id", "centre"), "near")
     star = near.where("linked").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
-    # Sets away from their centre meet the group's other sets, block by block.
+    # Sets away from their centre meet the group's other sets, both in blocks.
     blocks = near.groupBy(F.col("node_b").alias("centre")).agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"), F.sum((~F.col("linked")).cast("long")).alias("away")
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"),
+        F.ceil(F.count_if(~F.col("linked")) / BLOCK_SETS).cast("int").alias("away_blocks"),
     )
-    blocks = blocks.where("away > 0")
+    blocks = blocks.where("away_blocks > 0")
     rows = near.select(F.col("node_a").alias("node"), F.col("node_b").alias("centre"), "linked", "distance")
     rows = rows.join(blocks, "centre").join(sets.select("node", "tokens"), "node")
-    away = rows.where("not linked").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    every = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    columns = ["centre", "block", "node", "linked", "distance", "tokens"]
+
+    def own_block(of: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
+
+    def all_blocks(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    away = rows.where("not linked").withColumn("away_block", own_block("away_blocks")).withColumn("block", all_blocks("blocks"))
+    every = rows.withColumn("block", own_block("blocks")).withColumn("away_block", all_blocks("away_blocks"))
+    key, columns = ["centre", "block", "away_block"], ["node", "linked", "distance", "tokens"]
     rest = (
-        away.select(*(F.col(c).alias(c) for c in columns)).groupBy("centre", "block")
-        .cogroup(every.select(*columns).groupBy("centre", "block"))
+        away.select(*(F.col(c).alias(c) for c in key + columns)).groupBy(*key)
+        .cogroup(every.select(*key, *columns).groupBy(*key))
         .applyInArrow(_link_rest, "a long, b long")
     )
     found = connected_components(direct.union(star).union(rest))

@@ -150,8 +150,10 @@ def test_near_duplicates_equal_brute_force(docs, documents, nothing, monkeypatch
             for b, y in sets.items():
                 if x and y and 100 * len(x & y) >= 75 * len(x | y):
                     smallest[a] = min(smallest[a], smallest[b])
-    for frequent in (24, 2):  # with few and with many tokens treated as frequent
+    monkeypatch.setattr(ngram_join, "PAIRS_AT_ONCE", 5)
+    for frequent, block in ((24, 2048), (2, 4)):  # with few and with many tokens treated as frequent
         monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+        monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
         for row in ngram_join.near_duplicates(docs).collect():
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), smallest[row.doc_id])
 
