@@ -12,7 +12,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 from pathlib import Path
 from unicodedata import is_normalized
 
@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 
 #: Chunks that one Python worker remembers; beyond it, the memory starts afresh.
 REMEMBERED = 700_000
-#: Bytes of text that a task encodes at once.
-SLICE_BYTES = 8_000_000
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 2_000_000
 #: ASCII punctuation but for the apostrophe, which joins letters in contractions.
 PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 #: Latin letters end here; beyond it, lower-casing may depend on the library's version.
@@ -31,6 +31,7 @@ LATIN_END = "\u0250"
 #: Byte-level models spell bytes that aren't visible Latin-1 characters with characters from 256 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_SIGNS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
+SPACE_SIGN = chr(BYTE_SIGNS[0x20])
 SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -72,7 +73,8 @@ class ChunkMemory:
 
     def _forget(self) -> None:
         self.slot: dict[str, int] = {}
-        self.ids, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
         raise NotImplementedError
@@ -86,8 +88,10 @@ class ChunkMemory:
             fresh = list(dict.fromkeys(chunks[i] for i in new))
             ids = self._encode(fresh)
             self.slot.update(zip(fresh, range(len(self.length), len(self.length) + len(fresh))))
-            self.length = np.concatenate([self.length, np.fromiter(map(len, ids), np.int64, len(ids))])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
+            length = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
+            self.length = np.concatenate([self.length, length])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, length.sum())])
             found[new] = [self.slot[chunks[i]] for i in new]
         return found
 
@@ -95,8 +99,7 @@ class ChunkMemory:
         """The ids of all these chunks one after the other."""
         length = self.length[slots]
         ends = np.cumsum(length)
-        begin = (np.cumsum(self.length) - self.length)[slots]
-        return self.ids[np.repeat(begin - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+        return self.ids[np.repeat(self.begin[slots] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class ChunkEncoder(ChunkMemory):
@@ -130,8 +133,14 @@ class ChunkEncoder(ChunkMemory):
         ids: dict[str, list[int]] = {"": []}
         slow, tokenize, drops_space = [], self.model.tokenize, self.drops_space
         for word in {x for pair in parts for x in pair if x}:
+            if (at := self.slot.get(word)) is not None:
+                ids[word] = self.ids[self.begin[at] : self.begin[at] + self.length[at]].tolist()
+                continue
             bare = word.lower() if drops_space else word
-            if bare.removeprefix(" ").isalpha() and max(bare) < LATIN_END and (not drops_space or is_normalized("NFC", word)):
+            letters = bare.removeprefix(" ").isalpha()
+            if letters and bare.isascii():
+                ids[word] = [t.id for t in tokenize(bare.replace(" ", SPACE_SIGN))]
+            elif letters and max(bare) < LATIN_END and (not drops_space or is_normalized("NFC", word)):
                 # One piece in its normal form, so it can go straight to the model.
                 ids[word] = [t.id for t in tokenize(bare.encode().decode("latin-1").translate(BYTE_SIGNS))]
             else:

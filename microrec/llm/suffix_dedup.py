@@ -37,6 +37,8 @@ LENGTH = 400
 BUCKET_SUFFIXES = 60_000
 #: Bytes of text whose anchors are found at once; this takes about 60 times as much memory.
 ANCHOR_BYTES = 1_000_000
+#: Bytes of text whose suffixes are sorted into one set of runs; fewer, longer runs leave out more.
+RUN_BYTES = 8_000_000
 SPANS_SCHEMA = "doc_id long, start long, end long"
 _RNG = np.random.default_rng(7)
 _BYTE = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -187,7 +189,7 @@ def _suffix_runs(length: int, buckets: int):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=RUN_BYTES):
                 yield from runs(part)
 
     def runs(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
