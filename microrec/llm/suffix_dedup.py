@@ -12,6 +12,7 @@ the same place, and each window belongs to exactly one anchor.
 3. Runs whose suffixes may be alike meet in one task and are merged by a loser tree that keeps
    every contender's common prefix with the last winner and compares only what lies beyond.
 4. Neighbours with long common prefixes form clusters, in which equal windows are found.
+5. Clusters that may be large never meet in one task: Spark counts the hashes of their windows.
 
 Copies of the same surroundings within a task are settled there, and only one of them is sent.
 """
@@ -39,6 +40,8 @@ BUCKET_SUFFIXES = 60_000
 ANCHOR_BYTES = 1_000_000
 #: Bytes of text whose suffixes are sorted into one set of runs; fewer, longer runs leave out more.
 RUN_BYTES = 8_000_000
+#: Anchors with the same next bytes from which on their windows are counted by hash.
+CROWD = 10_000
 SPANS_SCHEMA = "doc_id long, start long, end long"
 _RNG = np.random.default_rng(7)
 _BYTE = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -184,8 +187,8 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int, bytes]]]) -> Iterator[tuple
 
 
 def _suffix_runs(length: int, buckets: int):
-    """Sorted runs of suffixes by bucket, and spans that are settled within the task."""
-    names = ["bucket", "run", "doc_id", "start", "end"]
+    """Sorted runs of suffixes by bucket, spans that are settled within the task, and windows of crowded anchors."""
+    names = ["bucket", "run", "doc_id", "start", "end", "windows"]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,30 +196,44 @@ def _suffix_runs(length: int, buckets: int):
                 yield from runs(part)
 
     def runs(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sure, entries, settled = length - reach(length), {}, {}
+        sure, entries, settled, crowded = length - reach(length), {}, {}, []
         for doc_id, text, anchors in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "anchors"))):
             data = text.encode()
             for anchor in anchors:
+                crowd = anchor < 0
+                anchor = ~anchor if crowd else anchor
                 place, low, high = anchor >> 24, anchor >> 12 & 0xFFF, anchor & 0xFFF
-                around = (data[place : place + length - low], data[place - high : place], low)
+                around = (data[place : place + length - low], data[place - high : place], low, crowd)
                 entries.setdefault(around, []).append((doc_id, place))
         by_bucket = {}
-        for (suffix, before, low), places in entries.items():
+        for (suffix, before, low, crowd), places in entries.items():
             doc_id, place = places[0]
             if len(places) > 1:
                 for d, p in places:
                     settled.setdefault(d, []).append((p - len(before), p - low + length))
+            if crowd:
+                text = memoryview(before + suffix)
+                hashes = [xxhash.xxh3_64_intdigest(text[i : i + length]) for i in range(len(text) - length + 1)]
+                own = (None, None) if len(places) > 1 else (doc_id, place - len(before))
+                crowded.append((*own, np.array(hashes, np.uint64).view(np.int64)))
+                continue
             rest = struct.pack("<?qqH", len(places) > 1, doc_id, place, low) + before
             bucket = xxhash.xxh3_64_intdigest(suffix[:sure]) % buckets
             by_bucket.setdefault(bucket, []).append((suffix, rest))
         coded = [front_code(sorted(run)) for run in by_bucket.values()]
-        none = [pa.nulls(len(coded), pa.int64())] * 3
+        hashes = pa.list_(pa.int64())
+        none = [*[pa.nulls(len(coded), pa.int64())] * 3, pa.nulls(len(coded), hashes)]
         yield pa.RecordBatch.from_arrays([pa.array(by_bucket, pa.int32()), pa.array(coded, pa.binary()), *none], names)
         # A long passage has many anchors but leaves one span in each document.
         merged = [(d, a, b) for d, spans in settled.items() for a, b in merge_spans(*zip(*spans))]
         spans = [pa.array(c, pa.int64()) for c in zip(*merged)] or [pa.nulls(0, pa.int64())] * 3
         none = [pa.nulls(len(merged), pa.int32()), pa.nulls(len(merged), pa.binary())]
-        yield pa.RecordBatch.from_arrays([*none, *spans], names)
+        yield pa.RecordBatch.from_arrays([*none, *spans, pa.nulls(len(merged), hashes)], names)
+        for at in range(0, len(crowded), 10_000):
+            ids, starts, windows = zip(*crowded[at : at + 10_000])
+            none = [pa.nulls(len(ids), t) for t in (pa.int32(), pa.binary(), pa.int64())]
+            own = [pa.array(ids, pa.int64()), pa.array(starts, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*none[:2], *own, none[2], pa.array(windows, hashes)], names)
 
     return emit
 
@@ -278,6 +295,20 @@ def _merge_bucket(length: int):
     return merge
 
 
+def _found_again(windows: DataFrame, path: str) -> DataFrame:
+    """Spans of the windows whose hash occurs more than once.
+
+    ``windows`` has ``doc_id``, ``block``, ``start``, ``end`` and ``hash``; all windows of a block
+    overlap, so that one span covers what repeats of it.  Windows without ``start`` only count.
+    """
+    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("hash")
+    # Stored, so that the join deals out both sides by itself and can split a frequent hash.
+    repeated.write.parquet(path)
+    again = windows.where("start is not null").join(windows.sparkSession.read.schema("hash long").parquet(path), "hash")
+    spans = again.groupBy("doc_id", "block").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.select("doc_id", "start", "end")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte spans ``(doc_id, start, end)`` covered by strings of ``length`` bytes that also start elsewhere.
 
@@ -290,21 +321,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = texts.mapInArrow(_anchor_rows(length), "digest long, doc_id long, anchor long")
     anchors.write.parquet(f"{path}/anchors")
     anchors = spark.read.parquet(f"{path}/anchors")
-    repeated = anchors.groupBy("digest").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1").select("digest")
-    kept = anchors.join(repeated, "digest").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    repeated = anchors.groupBy("digest").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
+    # Stored, so that the join can split a crowd among tasks.
+    repeated.write.parquet(f"{path}/digests")
+    repeated = spark.read.schema(repeated.schema).parquet(f"{path}/digests")
+    # The anchors of a crowd are marked by inverted bits.
+    marked = F.when(F.col("seen") > CROWD, F.bitwise_not("anchor")).otherwise(F.col("anchor"))
+    kept = anchors.join(repeated, "digest").groupBy("doc_id").agg(F.collect_list(marked).alias("anchors"))
     kept.write.parquet(f"{path}/kept")
     kept = spark.read.parquet(f"{path}/kept")
     suffixes = kept.agg(F.sum(F.size("anchors"))).first()[0] or 0
     buckets = math.ceil(suffixes / BUCKET_SUFFIXES) + 1
     runs = texts.join(kept, "doc_id").mapInArrow(
-        _suffix_runs(length, buckets), "bucket int, run binary, doc_id long, start long, end long"
+        _suffix_runs(length, buckets), "bucket int, run binary, doc_id long, start long, end long, windows array<long>"
     )
     runs.write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
     merged = runs.where("bucket is not null").select("bucket", "run").groupBy("bucket")
-    return merged.applyInArrow(_merge_bucket(length), SPANS_SCHEMA).union(
-        runs.where("bucket is null").select("doc_id", "start", "end")
-    )
+    crowded = runs.where("windows is not null").select("doc_id", "start", F.posexplode("windows").alias("at", "hash"))
+    start = F.col("start") + F.col("at")
+    crowded = crowded.select("doc_id", F.col("start").alias("block"), start.alias("start"), (start + length).alias("end"), "hash")
+    settled = runs.where("end is not null").select("doc_id", "start", "end")
+    return merged.applyInArrow(_merge_bucket(length), SPANS_SCHEMA).union(settled).union(_found_again(crowded, f"{path}/crowded"))
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

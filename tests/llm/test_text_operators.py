@@ -158,7 +158,9 @@ def test_near_duplicates_equal_brute_force(docs, documents, nothing, monkeypatch
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), smallest[row.doc_id])
 
 
-def test_repeated_passages_equal_brute_force(docs, documents, nothing):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 3])
+def test_repeated_passages_equal_brute_force(docs, documents, nothing, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     assert suffix_dedup.remove_repeats(nothing).count() == 0
     length, seen = 400, {}
     data = {d: (t or "").encode() for d, t in documents}
@@ -176,6 +178,26 @@ def test_repeated_passages_equal_brute_force(docs, documents, nothing):
         assert len(row.removed) == np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
 
 
+def test_no_task_merges_a_crowd(spark, monkeypatch):
+    """A passage in many different texts has an entry for each of them at its edges."""
+    rng = random.Random(9)
+    shared = "".join(rng.choices("abcdefgh ", k=700))
+    texts = ["".join(rng.choices("abcdefgh ", k=500)) for _ in range(80)]
+    rows = [(i, t[:250] + shared + t[250:]) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    largest, merge = spark.sparkContext.accumulator(0), suffix_dedup.repeated_windows
+
+    def watched(cluster, length):
+        largest.add(len(cluster))
+        return merge(cluster, length)
+
+    monkeypatch.setattr(suffix_dedup, "CROWD", 20)
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", watched)
+    kept = {r.doc_id: r.kept.decode() for r in suffix_dedup.remove_repeats(table).collect()}
+    assert all(len(kept[i]) <= 500 and kept[i][:240] == t[:240] for i, t in enumerate(texts))
+    assert largest.value <= 20
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(2)
     runs = [sorted(("".join(rng.choices("ab", k=rng.randint(0, 9))).encode(), b"") for _ in range(n)) for n in (0, 1, 40, 25, 7)]
