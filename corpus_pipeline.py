@@ -34,11 +34,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur elsewhere; documents without other text go."""
-    cut = suffix_dedup.remove_repeats(docs).where("size(removed) > 0")
-    # A cut may split a character; its stray bytes go too.
-    kept = F.try_validate_utf8(F.col("kept").cast("string"))
-    cut = cut.select("doc_id", F.coalesce(kept, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))).alias("_kept"))
+    """Cut passages of more than 50 words that occur elsewhere; documents without other text go."""
+    cut = suffix_dedup.remove_repeats(docs, words=51).where("size(removed) > 0")
+    cut = cut.select("doc_id", F.col("kept").cast("string").alias("_kept"))
     joined = docs.join(cut, "doc_id", "left").where("_kept is null or trim(_kept) != ''")
     changed = _with_text(joined, F.coalesce("_kept", "text"))
     return changed.select(*docs.columns)

@@ -20,6 +20,7 @@ Copies of the same surroundings within a task are settled there, and only one of
 from __future__ import annotations
 
 import math
+import re
 import struct
 from collections.abc import Iterator
 
@@ -42,6 +43,8 @@ ANCHOR_BYTES = 1_000_000
 RUN_BYTES = 8_000_000
 #: Anchors with the same next bytes from which on their windows are counted by hash.
 CROWD = 10_000
+#: Words are separated by white space; Chinese and Japanese characters count as one each.
+WORD = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|[^\s\xe3-\xe9]+")
 SPANS_SCHEMA = "doc_id long, start long, end long"
 _RNG = np.random.default_rng(7)
 _BYTE = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -345,6 +348,42 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return merged.applyInArrow(_merge_bucket(length), SPANS_SCHEMA).union(settled).union(_found_again(crowded, f"{path}/crowded"))
 
 
+def _word_windows(words: int):
+    """Every string of ``words`` words within the spans of a text, with its hash."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                rows = []
+                for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
+                    data = text.encode()
+                    places = np.array([m.span() for m in WORD.finditer(data)], np.int64).reshape(-1, 2)
+                    view = memoryview(data)
+                    for a, b in merge_spans([s["start"] for s in spans], [s["end"] for s in spans]):
+                        first, last = np.searchsorted(places[:, 0], a), np.searchsorted(places[:, 1], b, side="right")
+                        for i in range(first, last - words + 1):
+                            start, end = int(places[i, 0]), int(places[i + words - 1, 1])
+                            rows.append((doc_id, i // words, start, end, xxhash.xxh3_64_intdigest(view[start:end])))
+                columns = [*zip(*rows)] or [()] * 5
+                hashes = pa.array(np.array(columns[4], np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), hashes], ["doc_id", "block", "start", "end", "hash"])
+
+    return emit
+
+
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Byte spans ``(doc_id, start, end)`` covered by strings of ``words`` whole words that also occur elsewhere.
+
+    So many words take at least ``2 * words - 1`` bytes.  Repeated strings of that length are
+    found first; they can touch without being one passage, so the words within are compared too.
+    """
+    path = scratch_path(docs.sparkSession, "words")
+    spans = repeated_spans(docs, 2 * words - 1).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    schema = "doc_id long, block long, start long, end long, hash long"
+    docs.select("doc_id", "text").join(spans, "doc_id").mapInArrow(_word_windows(words), schema).write.parquet(f"{path}/windows")
+    return _found_again(docs.sparkSession.read.schema(schema).parquet(f"{path}/windows"), f"{path}/repeated")
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Maximal runs of the union of spans."""
     merged: list[tuple[int, int]] = []
@@ -371,13 +410,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``removed`` spans and ``kept`` bytes of every row of ``docs``.
 
-    Every copy of a repeated passage goes, the first one too.  Null texts count as empty.
+    Every copy of a repeated passage goes, the first one too.  Passages have at least ``length``
+    bytes or, where ``words`` is given, so many words.  Null texts count as empty.
     Columns other than ``doc_id`` and ``text`` are ignored; ids should be unique.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_word_spans(docs, words) if words else repeated_spans(docs, length)
+    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"

@@ -47,6 +47,14 @@ def test_every_stage_takes_effect(spark, tables):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(clean)
 
 
+def test_a_passage_of_51_short_words_is_cut(spark, tables):
+    rng = random.Random(11)
+    shared, *own = (" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (51, 90, 90))
+    docs = spark.createDataFrame([(i, f"{t} {shared}", "en", "x", 0) for i, t in enumerate(own)], COLUMNS)
+    cut = corpus_pipeline.remove_repeated_passages(spark, docs, tables[0])
+    assert {r.doc_id: r.text.strip() for r in cut.collect()} == dict(enumerate(own))
+
+
 def test_stages_accept_an_empty_table(spark, tables):
     nothing = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:

@@ -198,6 +198,23 @@ def test_no_task_merges_a_crowd(spark, monkeypatch):
     assert largest.value <= 20
 
 
+def test_repeated_words_are_passages_of_their_own(spark):
+    rng = random.Random(10)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+
+    short = " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=51))
+    fifty, left, right = prose(50), prose(40), prose(40)
+    own = [prose(30) for _ in range(14)]
+    inner = [short, short, fifty, fifty, f"{left} {right}", left, right]
+    rows = [(i, f"{own[2 * i]} {x} {own[2 * i + 1]}") for i, x in enumerate(inner)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.kept.decode() for r in suffix_dedup.remove_repeats(table, words=51).collect()}
+    assert [kept[i] for i in (0, 1)] == [f"{own[0]}  {own[1]}", f"{own[2]}  {own[3]}"]
+    assert all(kept[i] == text for i, text in rows[2:])
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(2)
     runs = [sorted(("".join(rng.choices("ab", k=rng.randint(0, 9))).encode(), b"") for _ in range(n)) for n in (0, 1, 40, 25, 7)]
