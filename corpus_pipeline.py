@@ -3,6 +3,7 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns the documents that go on, with the
 columns of ``docs``; the last one returns the packed pieces.  :func:`run` stores each stage's
 result before the next one starts, so a failed run repeats no finished stage's work within it.
+Ids may be null or stand for several texts; rows with equal id and text count as one document.
 """
 
 from __future__ import annotations
@@ -21,31 +22,56 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key made of id and text as ``doc_id``, and the id itself as ``_id``."""
+    return docs.withColumns({"_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("_id")).drop("_id")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = queries.stored_quality(spark, docs, queries.table(spark, tables_dir, "labels"))
-    return docs.join(scored.where("score >= 0.5").select("doc_id"), "doc_id", "left_semi")
+    docs = _with_row_keys(docs)
+    keys = docs.select(F.col("doc_id").alias("key"), F.col("_id").alias("doc_id"))
+    known = queries.known_labels(spark, tables_dir).join(keys, "doc_id").select(F.col("key").alias("doc_id"), "quality")
+    scored = queries.stored_quality(spark, docs, known.dropDuplicates(["doc_id"]))
+    return _with_own_ids(docs.join(scored.where("score >= 0.5").select("doc_id"), "doc_id", "left_semi"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    path = scratch_path(spark, "rows")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    docs = _with_row_keys(docs)
+    keys = stored(docs.groupBy("doc_id").agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("rows")), "keys")
+    if not keys.where("rows > 1").isEmpty():
+        docs = stored(docs.dropDuplicates(["doc_id"]), "distinct")
+    groups = ngram_join.near_duplicates(docs).join(keys, "doc_id").groupBy("component_id")
+    first = groups.agg(F.min(F.struct(F.isnull("_id").alias("unnamed"), "_id", "doc_id")).alias("first"))
+    return _with_own_ids(docs.join(first.select("first.doc_id"), "doc_id", "left_semi"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of more than 50 words that occur elsewhere; documents without other text go."""
-    cut = suffix_dedup.remove_repeats(docs, words=51).where("size(removed) > 0")
+    columns, docs = docs.columns, _with_row_keys(docs)
+    cut = suffix_dedup.remove_repeats(docs, words=51).where("size(removed) > 0").dropDuplicates(["doc_id"])
     cut = cut.select("doc_id", F.col("kept").cast("string").alias("_kept"))
     joined = docs.join(cut, "doc_id", "left").where("_kept is null or trim(_kept) != ''")
     changed = _with_text(joined, F.coalesce("_kept", "text"))
-    return changed.select(*docs.columns)
+    return _with_own_ids(changed.select(*columns, "_id"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace confirmed secrets in the texts."""
+    docs = _with_row_keys(docs)
     found = queries.found_secrets(spark, docs).where("is_secret")
-    return _with_text(secret_scan.redact(docs, found), F.col("text"))
+    return _with_own_ids(_with_text(secret_scan.redact(docs, found), F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

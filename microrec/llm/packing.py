@@ -159,14 +159,15 @@ def _packer(patterns: list[tuple[np.ndarray, float]], items: int, limit: int):
 
         def pieces(block: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(block)
-            doc_ids, tokens = np.asarray(table["doc_id"]), np.asarray(table["n_tokens"])
+            tokens = np.asarray(table["n_tokens"])
             ids = [x.as_buffer() for x in table["ids"]]
             found = list(packer.pack(tokens))
             doc, start, length, sequence, offset = np.array(found, np.int64).reshape(-1, 5).T
             crcs = [zlib.crc32(memoryview(ids[d])[4 * a : 4 * (a + n)]) for d, a, n in zip(doc, start, length)]
-            columns = [doc_ids[doc], start, length, np.array(crcs, np.int64), tokens[doc], sequence, offset]
+            doc_ids = table["doc_id"].combine_chunks().take(pa.array(doc))  # may hold nulls
+            columns = [start, length, np.array(crcs, np.int64), tokens[doc], sequence, offset]
             names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            return pa.RecordBatch.from_arrays([doc_ids, *(pa.array(c, pa.int64()) for c in columns)], names)
 
         block, held = [], 0
         for batch in batches:

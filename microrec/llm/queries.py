@@ -56,18 +56,22 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def stored_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id`` and quality ``score`` of every row of ``docs``, learnt from labels outside the held-out third."""
+def stored_quality(spark: SparkSession, docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``doc_id`` and quality ``score`` of every row of ``docs``, learnt from the ``known`` labels."""
     stored = scratch_path(spark, "text-statistics")
     quality.document_statistics(docs).write.parquet(stored)
     statistics = spark.read.schema(quality.SCHEMA).parquet(stored)
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
     return quality.score_quality(statistics, quality.fit_quality(statistics.join(known, "doc_id")))
 
 
+def known_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels outside the held-out third."""
+    return table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document and the class it falls into."""
-    scored = stored_quality(spark, table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    scored = stored_quality(spark, table(spark, tables_dir, "documents"), known_labels(spark, tables_dir))
     return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),

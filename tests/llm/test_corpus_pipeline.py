@@ -55,6 +55,21 @@ def test_a_passage_of_51_short_words_is_cut(spark, tables):
     assert {r.doc_id: r.text.strip() for r in cut.collect()} == dict(enumerate(own))
 
 
+def test_repeated_rows_and_null_ids_go_on(spark, tables):
+    folder, texts = tables
+    rng = random.Random(12)
+    secret = f'{texts[9]} token = "{rng.getrandbits(160):040x}" end'  # made-up secret
+    rows = [(1, texts[1]), (1, texts[1]), (2, texts[2]), (2, texts[3]), (None, texts[4]), (None, secret), (7, texts[7]), (None, texts[7])]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).cache()
+    clean = secret[: secret.index('"') + 1] + '[secret removed]" end'
+    expected = [(1, texts[1]), (2, texts[2]), (2, texts[3]), (None, texts[4]), (None, clean), (7, texts[7])]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder).where("start = 0")
+    assert sorted((r.doc_id for r in packed.collect()), key=str) == [1, 2, 2, 7, None, None]
+
+
 def test_stages_accept_an_empty_table(spark, tables):
     nothing = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
