@@ -1,6 +1,6 @@
 """Secret scan: a pattern finds candidates, a random forest removes false positives.
 
-Candidates are long runs of letters and digits.  The forest judges each one by its length, how
+Candidates are long runs of letters and digits, and whatever is assigned to a credential's name.  The forest judges each one by its length, how
 often kinds of characters alternate, how much of it dictionary words cover, the path it comes
 from and the words around it.  It learns from labelled findings, such as those that reviewers
 have triaged; :func:`label_by_assignment` gives first labels where there are none yet.
@@ -22,8 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from microrec.llm.chunks import read_tokenizer, text_slices
+from microrec.llm.suffix_dedup import merge_spans
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+NAME = r"(?:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|secret)[_-]?key|credential)s?"
+ASSIGNS = NAME + r"[\"']?\s*[:=]{1,2}>?\s*"
+#: A value in quotes, or else up to white space, without the punctuation that follows it.
+ASSIGNED = re.compile(
+    ASSIGNS + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"'](?:[^\s"']*[^\s"',;.)\]}])?))""", re.IGNORECASE
+)
 FINDING_SCHEMA = "doc_id long, start long, end long, value string, before string, after string, path string"
 #: Hashed features of neighbouring words and of paths.
 WORD_FEATURES, PATH_FEATURES = 32, 8
@@ -42,12 +49,16 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                part = part.filter(pc.fill_null(pc.match_substring_regex(part.column("text"), "[A-Za-z0-9+/_-]{16}"), False))
-                rows = []
-                for doc_id, text, source in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "source"))):
-                    for m in CANDIDATE.finditer(text):
-                        a, b = m.span()
-                        rows.append((doc_id, a, b, m[0], text[max(0, a - 40) : a], text[b : b + 40], source or ""))
+                named = pc.fill_null(pc.match_substring_regex(part.column("text"), ASSIGNS, ignore_case=True), False)
+                long = pc.fill_null(pc.match_substring_regex(part.column("text"), "[A-Za-z0-9+/_-]{16}"), False)
+                rows, either = [], pc.or_(named, long)
+                part, named = part.filter(either), named.filter(either).to_pylist()
+                for doc_id, text, source, assigns in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "source")), named):
+                    spans = {m.span() for m in CANDIDATE.finditer(text)}
+                    if assigns:
+                        spans.update(m.span(m.lastindex) for m in ASSIGNED.finditer(text))
+                    for a, b in sorted(spans):
+                        rows.append((doc_id, a, b, text[a:b], text[max(0, a - 40) : a], text[b : b + 40], source or ""))
                 columns = zip(*rows) if rows else [()] * len(names)
                 types = [pa.int64()] * 3 + [pa.string()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -103,7 +114,7 @@ def with_features(findings: DataFrame, words: frozenset[str]) -> DataFrame:
 
 def label_by_assignment(findings: DataFrame) -> DataFrame:
     """First labels: 1 for a value assigned to a credential's name, 0 for plain numbers, others stay out."""
-    assigned = F.lower("before").rlike(r"(token|secret|passw(or)?d|api_?key|credential)s?[\"']?\s*[:=]\s*[\"']?$")
+    assigned = F.lower("before").rlike(ASSIGNS + "[\"']?$")
     plain = F.col("value").rlike("^[0-9/_+-]+$")
     return findings.withColumn("label", F.when(plain, 0).when(assigned, 1)).where("label is not null")
 
@@ -136,8 +147,9 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for i, spans in enumerate(batch.column("_spans").to_pylist()):
-                for s in reversed(spans or ()):
-                    texts[i] = texts[i][: s["start"]] + REPLACEMENT + texts[i][s["end"] :]
+                # A finding may lie within another one.
+                for start, end in reversed(merge_spans([s["start"] for s in spans or ()], [s["end"] for s in spans or ()])):
+                    texts[i] = texts[i][:start] + REPLACEMENT + texts[i][end:]
             kept = [c for c in batch.schema.names if c != "_spans"]
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays(columns, kept)

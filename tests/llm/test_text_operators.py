@@ -243,6 +243,20 @@ def test_quality_separates_noise(spark, nothing):
     assert quality.document_statistics(nothing).count() == 0
 
 
+def test_short_values_of_credentials_are_found(spark):
+    # Made-up credentials.
+    texts = {
+        'password = "Summer2024!" # db': 'password = "[secret removed]" # db',
+        "api_key: swordfish, next": "api_key: [secret removed], next",
+        '{"secret": "two words \\" x"}': '{"secret": "[secret removed]"}',
+        "PASSWORD=a0123456789abcdef01&x!": "PASSWORD=[secret removed]",
+        "no password here": "no password here",
+    }
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    clean = secret_scan.redact(docs, secret_scan.find_candidates(docs))
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     rng = random.Random(6)
     rows = [(-1, None, None, "x"), (-2, "", "a", "x"), (-3, "nothing to see", None, "x")]
