@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microrec.llm.chunks import read_tokenizer, text_slices
@@ -112,25 +112,38 @@ def with_features(findings: DataFrame, words: frozenset[str]) -> DataFrame:
     return findings.where(F.length("value") > 0).withColumn("features", array_to_vector(features("value", *text)))
 
 
+def _first_label() -> Column:
+    """1 for a value assigned to a credential's name, 0 for what is known to be something else, or null."""
+    before, value = F.lower("before"), F.col("value")
+    assigned = before.rlike(ASSIGNS + "[\"']?$")
+    password = before.rlike(r"(passw(or)?d|passphrase|pwd)s?[\"']?\s*[:=]{1,2}>?\s*[\"']?$")
+    number = value.rlike("^[0-9/_+-]+$") & ~password
+    # Code, placeholders and prose after a credential's name.
+    empty = value.rlike(r"^(?i:none|null|nil|true|false|undefined|the|an?|is|it|to|of|in|for|and|or|not|your?|this|that)$")
+    code = value.rlike(r"^([A-Za-z_][A-Za-z0-9_.]*\(|\$\{|\$\(|\{\{|<[A-Za-z _-]+>$)")
+    digest = before.rlike(r"(commit|revision|sha-?(1|256|512)?|md5|checksum|digest|hash|etag)[\"']?\s*[:=]?\s*[\"']?$") & value.rlike("^[0-9A-Fa-f]+$")
+    address = before.rlike("://[^\\s\"'?]*$")
+    identifier = value.rlike("^_*[A-Za-z]{2,}([_-]([A-Za-z]{2,}|[0-9]{1,4}))+$")
+    return F.when(number | empty | code, 0).when(assigned, 1).when(digest | address | identifier, 0)
+
+
 def label_by_assignment(findings: DataFrame) -> DataFrame:
-    """First labels: 1 for a value assigned to a credential's name, 0 for plain numbers, others stay out."""
-    assigned = F.lower("before").rlike(ASSIGNS + "[\"']?$")
-    plain = F.col("value").rlike("^[0-9/_+-]+$")
-    return findings.withColumn("label", F.when(plain, 0).when(assigned, 1)).where("label is not null")
+    """First labels: 1 for a value assigned to a credential's name, 0 for numbers, digests, paths and identifiers; others stay out."""
+    return findings.withColumn("label", _first_label()).where("label is not null")
 
 
 def confirm_secrets(findings: DataFrame, labelled: DataFrame, words: frozenset[str]) -> DataFrame:
     """Add ``score`` (0 to 1) and ``is_secret`` to every finding.
 
-    ``labelled`` has a finding's columns and ``label`` (0 or 1).  When it knows one class only,
-    there is nothing to tell apart: all findings get that class, and count as secrets without
-    any labels.
+    ``labelled`` has a finding's columns and ``label`` (0 or 1).  When it knows one class only, a
+    forest has nothing to learn from: what is assigned to a credential's name is a secret then.
+    Without any labels, all findings count as secrets.
     """
     known = labelled.where(F.col("label").isin(0, 1)).select("value", "before", "after", "path", F.col("label").cast("double"))
     sample = known.orderBy(F.xxhash64("value", "before", "after"), "value", "before", "after").limit(TRAINING_ROWS)
     rows = sample.toPandas()
     if rows["label"].nunique() < 2:
-        score = F.lit(float(rows["label"].iloc[0]) if len(rows) else 1.0)
+        score = F.coalesce(_first_label(), F.lit(0)).cast("double") if len(rows) else F.lit(1.0)
         return findings.withColumns({"score": score, "is_secret": score >= 0.5})
     training = with_features(findings.sparkSession.createDataFrame(rows), words)
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=1, featureSubsetStrategy="onethird").fit(training)

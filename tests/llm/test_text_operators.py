@@ -257,6 +257,18 @@ def test_short_values_of_credentials_are_found(spark):
     assert [r.text for r in clean.orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_labels_of_one_class_give_no_verdict_for_all(spark):
+    # Made-up credentials and digests.
+    texts = [f'token = "{"a1b2c3d4" * 5}"', f"built from {'0f9e8d7c' * 5} today", f"commit {'1a2b3c4d' * 5}", "https://example.org/posts/2024-a-long-title", 'password = "20240817"']
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    findings = secret_scan.find_candidates(docs)
+    labels = secret_scan.label_by_assignment(findings)
+    assert {r.doc_id: r.label for r in labels.collect()} == {0: 1, 2: 0, 3: 0, 4: 1}
+    for label in (0, 1):
+        judged = secret_scan.confirm_secrets(findings, labels.where(F.col("label") == label), frozenset())
+        assert {r.doc_id for r in judged.where("is_secret").collect()} == {0, 4}
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     rng = random.Random(6)
     rows = [(-1, None, None, "x"), (-2, "", "a", "x"), (-3, "nothing to see", None, "x")]
