@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from microrec.llm.chunks import encoder, read_tokenizer, text_slices
 
 BLOCK_BITS = 512
+#: Records in one file, each of about 2 MB of text or one longer text; files are read whole.
+FILE_RECORDS = 32
 MAGIC = b"DAC1"
 DOCS_SCHEMA = "path string, record int, doc_id long, local_start long, n_tokens long, ids_crc32 long"
 
@@ -144,7 +146,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     records = ordered.mapInArrow(_writer(read_tokenizer(tokenizer_file), end_id), "value binary")
-    records.select(F.col("value").cast("string")).write.text(path)
+    records.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,6 +94,17 @@ def test_token_files_round_trip(docs, documents, nothing, tmp_path, spark):
         start += len(ids)
 
 
+def test_token_files_do_not_grow_with_their_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_RECORDS", 2)
+    monkeypatch.setitem(token_files._writer.__globals__, "text_slices", lambda batch: (batch.slice(i, 1) for i in range(len(batch))))
+    texts = spark.range(9).selectExpr("id as doc_id", "repeat('word ', int(id)) as text").coalesce(1)
+    token_files.write_token_files(texts, tokenizer_path("word_bpe_49k.json"), str(tmp_path / "ids"), end_id=2)
+    sizes = [sum(1 for _ in token_files.read_records(f.read_bytes())) for f in (tmp_path / "ids").glob("part-*")]
+    assert sum(sizes) == 9 and max(sizes) <= 2
+    rows = token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect()
+    assert [(r.start, r.n_tokens) for r in rows] == [(i * (i + 1) // 2, i + 1) for i in range(9)]
+
+
 def test_addressable_ids_give_any_token():
     ids = np.random.default_rng(0).choice([0, 7, 255, 256, 49_407, 65_536, 2**32 - 1], 3000).astype(np.uint32)
     codes = token_files.AddressableIds.encode(ids)
