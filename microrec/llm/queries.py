@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from microrec.llm import (
     inner_product,
+    line_dedup,
+    middle,
     nearest,
     ngram_join,
     packing,
@@ -16,6 +18,7 @@ from microrec.llm import (
     suffix_dedup,
     token_counts,
     token_files,
+    vector_codes,
 )
 from microrec.llm.chunks import tokenizer_path
 from microrec.session import scratch_path
@@ -142,3 +145,35 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids as count and checksum, and whether they decode to its text."""
     docs = table(spark, tables_dir, "documents")
     return sentence_pieces.check_round_trip(docs, tokenizer_path("piece_bpe_32k.model"))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, what that costs in accuracy, and the cost summed over equal labels."""
+    vectors = table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label"
+    )
+    codes, books = vector_codes.compress_vectors(vectors, parts=16, entries=64, rounds=2)
+    stored = scratch_path(spark, "vector-codes")
+    codes.write.parquet(stored)
+    codes = spark.read.schema(codes.schema).parquet(stored)
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because at least five documents share them, and what remains."""
+    cut = line_dedup.drop_common_lines(table(spark, tables_dir, "documents"), min_chars=40, min_documents=5)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and the text restored from it, as digests."""
+    made = middle.restore_texts(middle.fill_in_middle(table(spark, tables_dir, "documents")))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
