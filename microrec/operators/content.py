@@ -240,13 +240,17 @@ def post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The k most similar other posts of every distinct, non-zero topic row.
 
     ``(post_id, position, neighbour_id, cosine)``; an id with two vectors gets two
-    lists under the same post_id.  Computed by the blocked exact search of
+    lists under the same post_id.  Computed by the pruned exact search of
     :mod:`microrec.operators.similarity`.
     """
+    return _neighbours(post_topics, k)
+
+
+def _neighbours(post_topics: DataFrame, k: int, **search) -> DataFrame:
     rows = distinct_rows(post_topics).where(~is_all_zero(F.col("topics")))
     queries = rows.select(F.col("post_id").alias("qkey"), F.xxhash64("topics").alias("qtag"), F.col("topics").alias("qvec"))
     items = rows.select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"))
-    matches = top_k_matches(queries, items, k, exclude_same_key=True)
+    matches = top_k_matches(queries, items, k, exclude_same_key=True, **search)
     return matches.select(
         F.col("qkey").alias("post_id"), "position", F.col("ikey").alias("neighbour_id"), F.col("score").alias("cosine")
     )
@@ -327,49 +331,18 @@ def topic_top_posts(post_topics: DataFrame, k: int = TOPIC_EXAMPLES) -> DataFram
 
 # ------------------------------------------------------------ approximate searches
 
-PROBES = 3
+#: Posts per wanted neighbour that the approximate search looks at.
 CANDIDATES_PER_NEIGHBOUR = 20
 
 
-def _probed_topics(col: str, probes: int, sizes: dict[int, int], rows: int):
-    """The heaviest topics of a mixture: at least ``probes``, and as many as hold ``rows`` rows."""
-    held = F.create_map(*[F.lit(x) for item in (sizes or {0: 0}).items() for x in item])
-    ranked = F.sort_array(F.transform(col, lambda w, i: F.struct(w.alias("w"), i.alias("p"))), asc=False)
-    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.array().cast("array<int>").alias("topics"))
-
-    def add(found, topic):
-        more = F.struct(
-            (found["n"] + F.coalesce(F.try_element_at(held, topic["p"]), F.lit(0))).cast("bigint").alias("n"),
-            F.array_append(found["topics"], topic["p"]).alias("topics"),
-        )
-        return F.when((topic["w"] > 0) & ((F.size(found["topics"]) < probes) | (found["n"] < rows)), more).otherwise(found)
-
-    return F.aggregate(ranked, start, add, lambda found: found["topics"])
-
+def approx_post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """Ten similar posts per post from the blocks of posts nearest to it.
 
-def approx_post_neighbours(post_topics: DataFrame, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
-    """Ten similar posts per post from a multi-probe topic-bucket search.
-
-    Every distinct non-zero row is filed under its dominant topic.  A row looks
-    for neighbours only among the rows filed under its heaviest topics, scored exactly by
-    the blocked search: under ``probes`` of them, and under more where these hold fewer
-    than ``CANDIDATES_PER_NEIGHBOUR * k`` rows.  Cost falls from all pairs to roughly
-    ``probes / topics`` of them; lists may miss neighbours filed elsewhere.
+    The first pass of :func:`post_neighbours` alone, over blocks that hold about
+    ``CANDIDATES_PER_NEIGHBOUR * k`` posts: cosines are exact, but lists may miss neighbours filed
+    elsewhere.
     """
-    rows = distinct_rows(post_topics).where(~is_all_zero(F.col("topics")))
-    # One count per topic.
-    sizes = {r["bucket"]: r["count"] for r in rows.groupBy(argmax(F.col("topics")).alias("bucket")).count().collect()}
-    queries = rows.select(
-        F.col("post_id").alias("qkey"),
-        F.xxhash64("topics").alias("qtag"),
-        F.col("topics").alias("qvec"),
-        F.explode(_probed_topics("topics", probes, sizes, CANDIDATES_PER_NEIGHBOUR * k)).alias("bucket"),
-    )
-    items = rows.select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"), argmax(F.col("topics")).alias("bucket"))
-    matches = top_k_matches(queries, items, k, exclude_same_key=True, bucket="bucket")
-    return matches.select(
-        F.col("qkey").alias("post_id"), "position", F.col("ikey").alias("neighbour_id"), F.col("score").alias("cosine")
-    )
+    return _neighbours(post_topics, k, exact=False, first_look=CANDIDATES_PER_NEIGHBOUR)
 
 
 def build_topic_index(post_topics: DataFrame, path: str, mode: str = "error") -> DataFrame:
