@@ -269,11 +269,20 @@ def recommend_posts_all_readers(post_topics: DataFrame, seeds: DataFrame, posts:
 
 def reader_top_posts(post_topics: DataFrame, seeds: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Every reader's k best candidates before text: ``(reader_id, position, post_id, cosine)``."""
-    profiles = reader_profiles(post_topics, seeds)
+    return posts_near_profiles(post_topics, reader_profiles(post_topics, seeds), seeds, k)
+
+
+def posts_near_profiles(
+    post_topics: DataFrame, profiles: DataFrame, seeds: DataFrame, k: int = DEFAULT_K, digits: int = SCORE_DIGITS
+) -> DataFrame:
+    """The k posts nearest to every profile ``(reader_id, profile)``, without the reader's seeds.
+
+    Cosines are ranked at ``digits`` decimals.
+    """
     queries = profiles.select(F.col("reader_id").alias("qkey"), F.lit(0).cast("bigint").alias("qtag"), F.col("profile").alias("qvec"))
     items = distinct_rows(post_topics).select(F.col("post_id").alias("ikey"), F.col("topics").alias("ivec"))
     exclusions = seeds.select(F.col("reader_id").alias("qkey"), F.col("post_id").alias("ikey")).distinct()
-    top = top_k_matches(queries, items, k, exclusions=exclusions)
+    top = top_k_matches(queries, items, k, exclusions=exclusions, digits=digits)
     return top.select(F.col("qkey").alias("reader_id"), "position", F.col("ikey").alias("post_id"), F.col("score").alias("cosine"))
 
 

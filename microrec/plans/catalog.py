@@ -58,6 +58,9 @@ class Tables:
     def post_authors(self) -> DataFrame:
         return self.spark.read.parquet(self.path("post_authors")).select("post_id", "author_id")
 
+    def post_likes(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("post_likes")).select("reader_id", "post_id", "liked_at")
+
     # parsed views
     def edges(self) -> DataFrame:
         return read_follows(self.follow_lines())

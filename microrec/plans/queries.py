@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microrec.operators import approx, authors, content, drift, graph, topics, users
+from microrec.operators import approx, authors, content, drift, graph, likes, topics, users
 from microrec.plans import jobs
 from microrec.plans.catalog import Tables
 from microrec.session import cut_lineage, path_exists, scratch_path, workspace_path
@@ -461,6 +461,28 @@ def who_to_follow(spark: SparkSession, tables_dir: str, k: int = users.SUGGESTIO
     return users.who_to_follow(_typed_edges(spark, tables_dir), k)
 
 
+def also_liked_posts(spark: SparkSession, tables_dir: str, k: int = content.DEFAULT_K) -> DataFrame:
+    """For every post, the others liked by most of the same readers."""
+    return likes.also_liked_posts(Tables(spark, tables_dir).post_likes(), k)
+
+
+def recommend_collaborative(spark: SparkSession, tables_dir: str, k: int = content.DEFAULT_K) -> DataFrame:
+    """New posts for every reader from a factor model of who liked what."""
+    return likes.recommend_collaborative(Tables(spark, tables_dir).post_likes(), k)
+
+
+def recommend_recent_interests(spark: SparkSession, tables_dir: str, k: int = content.DEFAULT_K) -> DataFrame:
+    """Posts for every reader from what they liked, recent likes weighing more than old ones."""
+    t = Tables(spark, tables_dir)
+    return likes.recommend_recent_interests(t.post_topics(), t.post_likes(), t.posts(), k)
+
+
+def evaluate_recommendations(spark: SparkSession, tables_dir: str, k: int = content.DEFAULT_K) -> DataFrame:
+    """How many posts that readers came to like were recommended to them from their earlier likes."""
+    t = Tables(spark, tables_dir)
+    return likes.evaluate_recommendations(t.post_topics(), t.post_likes(), k)
+
+
 def influential_posts(spark: SparkSession, tables_dir: str, k: int = authors.TOPIC_AUTHORS) -> DataFrame:
     """Every topic's most influential authors, each with their most typical post."""
     t = Tables(spark, tables_dir)

@@ -440,6 +440,50 @@ STREAM_TRENDING_POSTS_SQL = """SELECT day, CAST(row_number() OVER (PARTITION BY
 FROM (SELECT CAST(liked_at AS DATE) AS day, post_id, count(DISTINCT reader_id) AS readers FROM post_likes GROUP BY ALL)
 QUALIFY position <= 10"""
 
+ALSO_LIKED_POSTS_SQL = """WITH liked AS (SELECT DISTINCT reader_id, post_id FROM post_likes),
+pairs AS (
+  SELECT a.post_id, b.post_id AS other_id, count(*) AS readers
+  FROM liked a JOIN liked b USING (reader_id) WHERE a.post_id <> b.post_id GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT post_id, CAST(row_number() OVER (PARTITION BY post_id ORDER BY readers DESC, other_id) AS INTEGER) AS position,
+       other_id, readers
+FROM pairs QUALIFY position <= 10"""
+
+
+def _best_by_weighed_seeds(seeds: str) -> str:
+    """CTEs that end in ``top``, each reader's ten best candidates for ``seeds`` (reader_id, post_id, weight)."""
+    return f"""{TOPICS_CTE}, seeds AS ({seeds}),
+m AS (SELECT reader_id, weight, CAST(topics AS DOUBLE[]) AS topics FROM seeds JOIN post_topics USING (post_id)),
+e AS (SELECT reader_id, i, sum(v * weight) / sum(weight) AS v FROM (
+        SELECT reader_id, weight, unnest(topics) AS v, generate_subscripts(topics, 1) AS i FROM m) GROUP BY reader_id, i),
+prof AS (SELECT reader_id, list(v ORDER BY i) AS p FROM e GROUP BY reader_id),
+scored AS (
+  SELECT reader_id, post_id, CASE WHEN list_max(topics) > 0 AND list_max(p) > 0 THEN list_cosine_similarity(topics, p) END AS cosine
+  FROM prof, topic_rows
+  WHERE NOT EXISTS (FROM seeds WHERE seeds.reader_id = prof.reader_id AND seeds.post_id = topic_rows.post_id)
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY reader_id ORDER BY round(cosine, 9) DESC NULLS LAST, post_id) AS position
+  FROM scored QUALIFY position <= 10
+)"""
+
+
+RECOMMEND_RECENT_INTERESTS_SQL = f"""WITH {POSTS_CTE},
+liked AS (SELECT reader_id, post_id, max(liked_at) AS liked_at FROM post_likes GROUP BY ALL),
+{_best_by_weighed_seeds("""SELECT reader_id, post_id,
+  pow(0.5, (epoch(max(liked_at) OVER (PARTITION BY reader_id)) - epoch(liked_at)) / 86400 / 30) AS weight FROM liked""")}
+SELECT reader_id, CAST(position AS INTEGER) AS position, post_id, cosine, content FROM top JOIN posts USING (post_id)"""
+
+EVALUATE_RECOMMENDATIONS_SQL = f"""WITH firsts AS (
+  SELECT reader_id, post_id, min(liked_at) >= (SELECT max(liked_at) FROM post_likes) - INTERVAL 30 DAYS AS is_later
+  FROM post_likes GROUP BY ALL
+),
+{_best_by_weighed_seeds("SELECT reader_id, post_id, 1 AS weight FROM firsts WHERE NOT is_later")}
+SELECT reader_id, count(DISTINCT f.post_id) AS later, count(DISTINCT top.post_id) AS hits,
+       CAST(min(position) AS INTEGER) AS first_hit
+FROM firsts f JOIN prof USING (reader_id) LEFT JOIN top USING (reader_id, post_id)
+WHERE is_later GROUP BY reader_id"""
+
 # name of each query -> its reference SQL
 BY_QUERY = {
     "read_follows": READ_FOLLOWS_SQL,
@@ -485,4 +529,7 @@ BY_QUERY = {
     "influential_posts": INFLUENTIAL_POSTS_SQL,
     "community_topics": COMMUNITY_TOPICS_SQL,
     "stream_trending_posts": STREAM_TRENDING_POSTS_SQL,
+    "also_liked_posts": ALSO_LIKED_POSTS_SQL,
+    "recommend_recent_interests": RECOMMEND_RECENT_INTERESTS_SQL,
+    "evaluate_recommendations": EVALUATE_RECOMMENDATIONS_SQL,
 }

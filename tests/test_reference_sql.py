@@ -29,6 +29,8 @@ ODD = [
     "topic_top_posts",
     "who_to_follow",
     "stream_trending_posts",
+    "also_liked_posts",
+    "evaluate_recommendations",
 ]
 
 
