@@ -95,7 +95,7 @@ def approximate_pagerank(
     history: list[graph.PageRankRound] = []
     estimate = None
     users = None
-    steps = graph.pagerank_rounds(edges, reset, checkpoint_every=1)
+    steps = graph.pagerank_rounds(edges, reset, checkpoint_every=1, last=rounds, keep=3)
     for step in steps:
         if history:
             moved = step.values.join(history[-1].values.withColumnRenamed("value", "prev"), "user_id").agg(

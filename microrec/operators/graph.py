@@ -11,22 +11,22 @@ Both iterative algorithms are driver loops over DataFrames:
 * each round is a join against the current values plus an aggregation with
   map-side partial aggregation, so an account followed by a large share of all
   edges costs one partial row per task rather than one huge group;
-* hot join keys are split off to a broadcast join (:mod:`microrec.operators.skew`);
-* every round is cut with a reliable checkpoint, so plans stay short and a lost
-  executor recomputes at most one round.
+* edges of hot join keys are split off before anything is partitioned by that key: they
+  lie spread by their other end and meet a broadcast of the few values that they need;
+* rounds are cut with reliable checkpoints, so plans stay short and a lost executor recomputes
+  little; the files of earlier rounds are deleted as the loop advances.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microrec.operators.skew import find_hot_keys, split_join
-from microrec.session import cut_lineage
+from microrec.operators.skew import HotKeys, find_hot_keys, split_join
+from microrec.session import RollingCheckpoints
 
 PAGERANK_ROUNDS = 20
 PAGERANK_RESET = 0.01
@@ -87,11 +87,25 @@ class PageRankRun:
     rounds: DataFrame  # round, l1_change, max_change, total
 
 
-def transition_edges(edges: DataFrame) -> DataFrame:
-    """Collapse repeated edges into ``(src, dst, w)`` with ``w = multiplicity / outdegree(src)``."""
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    outdeg = pairs.groupBy("src").agg(F.sum("n").alias("deg"))
-    return pairs.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("w"))
+def transition_edges(pairs: DataFrame, hot: HotKeys) -> DataFrame:
+    """``(src, dst, w)`` with ``w = multiplicity / outdegree(src)`` from pairs ``(src, dst, n)``."""
+    degrees = pairs.groupBy(F.col("src").alias("user_id")).agg(F.sum("n").alias("deg"))
+    return split_join(pairs, degrees, "src", "user_id", hot).select("src", "dst", (F.col("n") / F.col("deg")).alias("w"))
+
+
+def place_edges(edges: DataFrame, key: str, other: str, hot: HotKeys, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Edges next to the values of their ``key``, and those of hot keys spread by their ``other`` end."""
+    cold = edges.where(~hot.is_hot(F.col(key))).repartition(partitions, key)
+    return cold, edges.where(hot.is_hot(F.col(key))).repartition(partitions, other)
+
+
+def meet_values(cold: DataFrame, popular: DataFrame, key: str, values: DataFrame, hot: HotKeys) -> DataFrame:
+    """Both tables of :func:`place_edges` with the ``(user_id, ...)`` values of their ``key``."""
+    met = cold.join(values, cold[key] == values["user_id"])
+    if hot.keys:
+        few = values.where(hot.is_hot(F.col("user_id")))  # at most one per partition
+        met = met.unionByName(popular.join(F.broadcast(few), popular[key] == few["user_id"]))
+    return met
 
 
 @dataclass
@@ -109,44 +123,49 @@ def pagerank_rounds(
     reset: float = PAGERANK_RESET,
     checkpoint_every: int = CHECKPOINT_EVERY,
     users: DataFrame | None = None,
+    last: int | None = None,
+    keep: int = 2,
 ):
-    """Yield PageRank values round after round (values start at 1), without end.
+    """Yield PageRank values round after round (values start at 1), up to round ``last``.
 
-    The weighted edge list is built once, partitioned by source and persisted; hot
-    sources are served by a broadcast join.  Values are checkpointed every
-    ``checkpoint_every`` rounds.  The caller stops iterating when done.
+    The weighted edge list is built once and persisted.  Values are checkpointed every
+    ``checkpoint_every`` rounds and in the last one; the files of all but the latest ``keep``
+    checkpoints are deleted.  The caller may stop earlier.
     """
     parts = loop_partitions(edges)
     # Repeated edges collapse into weights once; the weighted list is the only
     # copy of the graph the rounds read.
-    trans = transition_edges(edges).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    base = None
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = [pairs]
     try:
-        hot = find_hot_keys(trans, "src", partitions=parts)
+        hot = find_hot_keys(pairs, "src", partitions=parts)
+        placed = place_edges(transition_edges(pairs, hot), "src", "dst", hot, parts)
+        cold, popular = (table.persist(StorageLevel.MEMORY_AND_DISK) for table in placed)
         if users is None:
-            users = trans.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
+            users = pairs.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
         # The user list is the static left side of every round, so a round reads the
         # previous round's values exactly once and unmaterialized rounds chain linearly.
         base = users.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-        values = cut_lineage(base.select("user_id", F.lit(1.0).alias("value")))
+        tables += [cold, popular, base]
+        checkpoints = RollingCheckpoints(keep)
+        values = checkpoints.store(base.select("user_id", F.lit(1.0).alias("value")))
         yield PageRankRound(0, values)
         r = 0
-        while True:
+        while last is None or r < last:
             r += 1
-            flow = split_join(trans, values, "src", "user_id", hot)
+            flow = meet_values(cold, popular, "src", values, hot)
             incoming = flow.groupBy("dst").agg(F.sum(F.col("w") * F.col("value")).alias("s"))
             values = base.join(incoming, base["user_id"] == incoming["dst"], "left").select(
                 "user_id",
                 (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("value"),
             )
             # With hot keys a round reads the last one twice, so its plan must not grow.
-            if hot.keys or r % checkpoint_every == 0:
-                values = cut_lineage(values)
+            if hot.keys or r % checkpoint_every == 0 or r == last:
+                values = checkpoints.store(values)
             yield PageRankRound(r, values)
     finally:
-        trans.unpersist()
-        if base is not None:
-            base.unpersist()
+        for table in tables:
+            table.unpersist()
 
 
 def scale_ranks(values: DataFrame) -> DataFrame:
@@ -173,37 +192,19 @@ def pagerank(
     Values are checkpointed every ``checkpoint_every`` rounds (every round when
     ``track_changes`` asks for per-round convergence figures in ``rounds``).
     """
-    spark = edges.sparkSession
     every = 1 if track_changes else min(checkpoint_every, max(rounds, 1))
     stats = []
     previous = None
-    final = None
-    steps = pagerank_rounds(edges, reset, every, users)
-    for step in steps:
-        if step.round > 0 and step.round == rounds and step.round % every != 0:
-            step.values = cut_lineage(step.values)
+    for step in pagerank_rounds(edges, reset, every, users, last=rounds):
         if track_changes and previous is not None:
-            delta = step.values.join(previous.withColumnRenamed("value", "prev"), "user_id")
-            stats.append(
-                delta.agg(
-                    F.lit(step.round).alias("round"),
-                    F.sum(F.abs(F.col("value") - F.col("prev"))).alias("l1_change"),
-                    F.max(F.abs(F.col("value") - F.col("prev"))).alias("max_change"),
-                    F.sum("value").alias("total"),
-                )
-            )
+            moved = step.values.join(previous.withColumnRenamed("value", "prev"), "user_id")
+            change = F.abs(F.col("value") - F.col("prev"))
+            stats.append((step.round, *moved.agg(F.sum(change), F.max(change), F.sum("value")).first()))
         previous = step.values
-        if step.round >= rounds:
-            final = step.values
-            break
-    steps.close()
-    history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame(
-        [], "round int, l1_change double, max_change double, total double"
-    )
     return PageRankRun(
-        ranks=scale_ranks(final),
-        values=final,
-        rounds=history.select(F.col("round").cast("int"), "l1_change", "max_change", "total"),
+        ranks=scale_ranks(previous),
+        values=previous,
+        rounds=edges.sparkSession.createDataFrame(stats, "round int, l1_change double, max_change double, total double"),
     )
 
 
@@ -247,42 +248,29 @@ def label_propagation(
     label with the most votes, the smallest label on a tie, all at once.  Exactly
     ``rounds`` rounds run: labels need not settle.
     """
-    spark = edges.sparkSession
     parts = loop_partitions(edges)
     pairs = vote_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
     hot = find_hot_keys(pairs, "y", partitions=parts)
     # A popular account's voters are spread by voter; all others lie where their labels are.
-    cold = pairs.where(~hot.is_hot(F.col("y"))).repartition(parts, "y").persist(StorageLevel.MEMORY_AND_DISK)
-    popular = pairs.where(hot.is_hot(F.col("y"))).repartition(parts, "x").persist(StorageLevel.MEMORY_AND_DISK)
+    cold, popular = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in place_edges(pairs, "y", "x", hot, parts))
 
     # Mirrored pairs hold every user as a voter x.
     users = pairs.select(F.col("x").alias("user_id")).distinct()
-    labels = cut_lineage(users.repartition(parts, "user_id").select("user_id", F.col("user_id").alias("label")))
+    checkpoints = RollingCheckpoints()
+    labels = checkpoints.store(users.repartition(parts, "user_id").select("user_id", F.col("user_id").alias("label")))
     stats = []
     for r in range(1, rounds + 1):
         previous = labels
-        votes = cold.join(previous, cold["y"] == previous["user_id"])
-        if hot.keys:
-            leaders = previous.where(hot.is_hot(F.col("user_id")))  # at most one per partition
-            votes = votes.unionByName(popular.join(F.broadcast(leaders), popular["y"] == leaders["user_id"]))
-        tally = votes.groupBy("x", "label").agg(F.sum("w").alias("n"))
+        tally = meet_values(cold, popular, "y", previous, hot).groupBy("x", "label").agg(F.sum("w").alias("n"))
         # Every user is an endpoint of some edge, so every user receives votes.
         best = tally.groupBy("x").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"))
-        labels = best.select(F.col("x").alias("user_id"), F.col("b.label").alias("label"))
-        labels = cut_lineage(labels)
+        labels = checkpoints.store(best.select(F.col("x").alias("user_id"), F.col("b.label").alias("label")))
         if track_changes:
             moved = labels.join(previous.withColumnRenamed("label", "prev"), "user_id")
-            stats.append(
-                moved.agg(
-                    F.lit(r).alias("round"),
-                    F.count_if(F.col("label") != F.col("prev")).alias("changed"),
-                    F.count_distinct("label").alias("communities"),
-                )
-            )
+            stats.append((r, *moved.agg(F.count_if(F.col("label") != F.col("prev")), F.count_distinct("label")).first()))
     for table in (pairs, cold, popular):
         table.unpersist()
-    history = reduce(DataFrame.unionByName, stats) if stats else spark.createDataFrame([], "round int, changed bigint, communities bigint")
     return PropagationRun(
         communities=labels.select("user_id", F.col("label").alias("community")),
-        rounds=history.select(F.col("round").cast("int"), F.col("changed").cast("bigint"), F.col("communities").cast("bigint")),
+        rounds=edges.sparkSession.createDataFrame(stats, "round int, changed bigint, communities bigint"),
     )

@@ -53,6 +53,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class RollingCheckpoints:
+    """Checkpoints of an iterative job, of which only the latest ``keep`` stay on disk.
+
+    A round's files are deleted once enough later rounds are stored, so a loop needs the room of a few
+    rounds however long it runs.  The last ones stay for whoever reads the result.
+    """
+
+    def __init__(self, keep: int = 2):
+        self.keep = keep
+        self._stored: list[DataFrame] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df`` read from a new checkpoint; the oldest one beyond ``keep`` is deleted."""
+        df = cut_lineage(df)
+        self._stored.append(df)
+        while len(self._stored) > self.keep:
+            _delete_checkpoint(self._stored.pop(0))
+        return df
+
+
+def _delete_checkpoint(df: DataFrame) -> None:
+    """Delete the files that :func:`cut_lineage` wrote for ``df``."""
+    file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if file.isDefined():
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(file.get())
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` already holds files (checked through the session's file system)."""
     try:

@@ -1,10 +1,15 @@
 """PageRank, label propagation and the user suggestions built on them."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from microrec.operators import graph, users
+from microrec.operators.skew import find_hot_keys
+from microrec.session import checkpoint_dir
 
 PAGERANK_EDGES = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 4), (5, 5), (5, 1)]
 # Values after 20 rounds from Spark's own graph library, for reset 0.01 and 0.15.
@@ -56,6 +61,34 @@ def test_pagerank_matches_a_plain_python_recurrence(spark):
         assert math.isclose(got[u], value[u] * len(nodes) / total, rel_tol=1e-9)
 
 
+def test_edges_of_a_hot_source_are_spread(spark):
+    edges = edges_df(spark, [(1, n) for n in range(2, 400)] + [(n, n % 50 + 1) for n in range(2, 700)])
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    hot = find_hot_keys(pairs, "src", partitions=8)
+    assert hot.keys == (1,)
+    cold, popular = graph.place_edges(graph.transition_edges(pairs, hot), "src", "dst", hot, 8)
+    sizes = [r["count"] for r in popular.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 398 and len(sizes) == 8 and max(sizes) < 100
+    assert cold.where("src = 1").isEmpty()
+    got = {r["user_id"]: r["rank"] for r in graph.pagerank(edges, 3).ranks.collect()}
+    value, out = dict.fromkeys(range(1, 700), 1.0), {1: 398}
+    for _ in range(3):
+        flow = dict.fromkeys(value, 0.0)
+        for a, b in [(1, n) for n in range(2, 400)] + [(n, n % 50 + 1) for n in range(2, 700)]:
+            flow[b] += value[a] / out.get(a, 1)
+        value = {u: 0.01 + 0.99 * f for u, f in flow.items()}
+    assert all(math.isclose(got[u], v * 699 / sum(value.values()), rel_tol=1e-9) for u, v in value.items())
+
+
+@pytest.mark.parametrize("run", [lambda e: graph.pagerank(e, 12, checkpoint_every=2).ranks, lambda e: graph.label_propagation(e, 6).communities])
+def test_loops_keep_two_rounds_on_disk(spark, run):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir() or checkpoint_dir(spark)).path)
+    before = set(folder.glob("rdd-*"))
+    result = run(edges_df(spark, PAGERANK_EDGES))
+    assert len(set(folder.glob("rdd-*")) - before) <= 2
+    assert result.count() == 5
+
+
 COMMUNITY_EDGES = (
     [(a, b) for a in range(1, 5) for b in range(1, 5) if a < b]
     + [(a, b) for a in range(5, 9) for b in range(5, 9) if a < b]
