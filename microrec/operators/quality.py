@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from microrec.sources.follows import parse_follow_lines
@@ -13,34 +13,35 @@ def follow_graph_quality(lines: DataFrame) -> DataFrame:
 
     ``lines``, ``malformed``, ``edges`` (lines = malformed + edges), ``pairs``
     (distinct edges), ``repeats`` (edges − pairs), ``self_follows``, ``users`` and
-    ``silent_users`` (users without an out-edge).  Two grouped passes (per pair
-    and per user) with partial aggregation, then one-row sums.
+    ``silent_users`` (users without an out-edge).
+
+    Lines are parsed once and summed up per pair, per user and in total.  A pair's figures travel with
+    its follower; all malformed lines share one pair and one user without an id.
     """
-    parsed = parse_follow_lines(lines)
-    good = F.col("reason").isNull()
-    per_pair = parsed.groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(~good).alias("bad"), F.first(good).alias("ok")
-    )
-    pair_totals = per_pair.agg(
-        F.sum("n").cast("bigint").alias("lines"),
-        F.sum("bad").cast("bigint").alias("malformed"),
-        F.sum(F.when(F.col("ok"), F.col("n"))).cast("bigint").alias("edges"),
-        F.count_if(F.col("ok")).cast("bigint").alias("pairs"),
-        F.sum(F.when(F.col("ok") & (F.col("src") == F.col("dst")), F.col("n"))).cast("bigint").alias("self_follows"),
-    )
-    ends = per_pair.where(F.col("ok")).select(
-        F.explode(F.array(F.struct(F.col("src").alias("u"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("u"), F.lit(0).alias("out")))).alias("e")
-    ).select("e.*")
-    per_user = ends.groupBy("u").agg(F.max("out").alias("has_out"))
-    user_totals = per_user.agg(
-        F.count(F.lit(1)).cast("bigint").alias("users"), F.count_if(F.col("has_out") == 0).cast("bigint").alias("silent_users")
-    )
-    a = pair_totals.first()
-    b = user_totals.first()
-    edges = a["edges"] or 0
-    pairs = a["pairs"] or 0
-    row = (a["lines"] or 0, a["malformed"] or 0, edges, pairs, edges - pairs, a["self_follows"] or 0, b["users"], b["silent_users"])
-    return lines.sparkSession.createDataFrame(
-        [row],
-        "lines bigint, malformed bigint, edges bigint, pairs bigint, repeats bigint, self_follows bigint, users bigint, silent_users bigint",
+    per_pair = parse_follow_lines(lines).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+
+    def end(user: str, follows: bool) -> Column:
+        """A pair as its follower (with the pair's figures) or its followee sees it."""
+        n, pair = (F.col("n"), F.lit(1)) if follows else (F.lit(0), F.lit(0))
+        own = F.when(F.col("src") == F.col("dst"), n).otherwise(0)
+        values = (F.col(user), n, pair, own, F.lit(int(follows)))
+        names = ("user", "n", "pairs", "self", "follows")
+        return F.struct(*[v.cast("bigint").alias(name) for v, name in zip(values, names)])
+
+    ends = per_pair.select(F.inline(F.array(end("src", True), end("dst", False))))
+    per_user = ends.groupBy("user").agg(*[F.sum(c).alias(c) for c in ("n", "pairs", "self", "follows")])
+    known = F.col("user").isNotNull()
+
+    def total(c: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(c))), F.lit(0)).cast("bigint")
+
+    return per_user.agg(
+        total("n", F.lit(True)).alias("lines"),
+        total("n", ~known).alias("malformed"),
+        total("n", known).alias("edges"),
+        total("pairs", known).alias("pairs"),
+        (total("n", known) - total("pairs", known)).alias("repeats"),
+        total("self", known).alias("self_follows"),
+        F.count_if(known).alias("users"),
+        F.count_if(known & (F.col("follows") == 0)).alias("silent_users"),
     )

@@ -36,21 +36,30 @@ class JobOutput:
     quarantine: DataFrame | None = None
 
 
-def ingest_posts(spark: SparkSession, lines_path: str, table_path: str, quarantine_path: str, mode: str = "error") -> JobOutput:
-    """Parse raw post lines into the posts table ``(post_id, content)``.
+def ingest_posts(spark: SparkSession, lines_path: str, table_path: str, mode: str = "error") -> JobOutput:
+    """Parse raw post lines into the posts table ``(post_id, content)`` and set malformed ones aside.
 
-    With the default ``mode="error"`` an existing posts table is never replaced.
-    Malformed lines are written to ``quarantine_path`` with their reason.
+    Every line is parsed and written once: posts go to ``status=posts`` and malformed lines, with their
+    reason, to ``status=malformed`` below ``table_path``.  With the default ``mode="error"`` an existing
+    posts table is never replaced.
     """
     if mode == "error" and path_exists(spark, table_path):
         raise FileExistsError(f"posts table already exists: {table_path}")
-    parsed = _parsed_once(parse_post_lines(read_lines(spark, lines_path)))
-    try:
-        sinks.write_table(parsed.where("reason IS NULL").select("post_id", "content"), table_path, mode)
-        sinks.write_table(parsed.where("reason IS NOT NULL").select("line", "reason"), quarantine_path, mode)
-    finally:
-        parsed.unpersist()
-    return JobOutput(spark.read.parquet(table_path), spark.read.parquet(quarantine_path))
+    parsed = parse_post_lines(read_lines(spark, lines_path))
+    malformed = F.col("reason").isNotNull()
+    split = parsed.select(
+        "post_id",
+        "content",
+        F.when(malformed, F.col("line")).alias("line"),
+        "reason",
+        F.when(malformed, "malformed").otherwise("posts").alias("status"),
+    )
+    split.write.mode(mode).partitionBy("status").parquet(table_path)
+    stored = spark.read.schema(split.schema).parquet(table_path)
+    return JobOutput(
+        stored.where("status = 'posts'").select("post_id", "content"),
+        stored.where("status = 'malformed'").select("line", "reason"),
+    )
 
 
 def _parsed_once(parsed: DataFrame) -> DataFrame:

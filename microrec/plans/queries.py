@@ -37,9 +37,7 @@ USER = users.DEFAULT_USER
 def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse post lines into a stored posts table (malformed lines quarantined)."""
     t = Tables(spark, tables_dir)
-    base = scratch_path(spark, "ingest-posts")
-    out = jobs.ingest_posts(spark, t.path("post_lines"), f"{base}/posts", f"{base}/quarantine")
-    return out.result
+    return jobs.ingest_posts(spark, t.path("post_lines"), scratch_path(spark, "ingest-posts")).result
 
 
 def validate_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,33 +281,33 @@ def _topic_workspace(spark: SparkSession, tables_dir: str, table: str = "term_co
     return workspace_path(spark, f"topics-{digest}")
 
 
-def _train(spark: SparkSession, tables_dir: str) -> topics.TrainedTopics:
+def _train(spark: SparkSession, tables_dir: str) -> str:
     """Fit into a fresh folder and list it once it is complete, so no model meets another fit's mixtures."""
     ws = _topic_workspace(spark, tables_dir)
     fit = f"{ws}/fit-{uuid.uuid4().hex[:12]}"
     vectors = Tables(spark, tables_dir).term_vectors()
-    trained = topics.train_topics(spark, vectors, fit, f"{fit}/model", f"{fit}/post_topics")
+    topics.train_topics(spark, vectors, fit, f"{fit}/model", f"{fit}/post_topics")
     listed = spark.createDataFrame([(fit, time.time())], "fit string, finished double")
     listed.write.mode("append").parquet(f"{ws}/fits")
-    return trained
+    return fit
 
 
 def _stored_model(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the latest topic model fitted on these tables, fitting one if none is stored yet."""
     fits = f"{_topic_workspace(spark, tables_dir)}/fits"
     if not path_exists(spark, f"{fits}/_SUCCESS"):
-        _train(spark, tables_dir)
+        return _train(spark, tables_dir)
     return spark.read.parquet(fits).orderBy(F.desc("finished")).first()["fit"]
 
 
 def train_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the 50-topic model on every term line; store model, quality, topics and mixtures."""
-    return _train(spark, tables_dir).post_topics.select("post_id", "topics")
+    return spark.read.parquet(f"{_train(spark, tables_dir)}/post_topics").select("post_id", "topics")
 
 
 def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary of the fitted model: ``(topics, vocabulary, documents, log_likelihood)``."""
-    ws = _stored_model(spark, tables_dir)
+    """Fit the model anew and sum it up: ``(topics, vocabulary, documents, log_likelihood)``."""
+    ws = _train(spark, tables_dir)
     model = topics.load_topic_model(f"{ws}/model")
     quality = spark.read.parquet(f"{ws}/quality").first()
     docs = spark.read.parquet(f"{ws}/post_topics").count()
@@ -350,7 +348,7 @@ def infer_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_from_counts(spark: SparkSession, tables_dir: str, reader_id: int = READER, k: int = content.DEFAULT_K) -> DataFrame:
     """Recommend from freshly fitted mixtures instead of the stored topic table."""
-    ws = _stored_model(spark, tables_dir)
+    ws = _train(spark, tables_dir)
     t = Tables(spark, tables_dir)
     fresh = spark.read.parquet(f"{ws}/post_topics").select("post_id", "topics")
     recs = content.recommend_posts(fresh, _reader(t, reader_id), t.posts(), k, reader_id)

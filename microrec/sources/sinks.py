@@ -19,7 +19,7 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> None:
 
 def decimal_text(col: Column, digits: int = 15) -> Column:
     """A double as plain decimal text (no exponent), NULL as an empty string."""
-    return F.coalesce(F.format_string(f"%.{digits}f", col), F.lit(""))
+    return F.when(col.isNull(), "").otherwise(F.format_string(f"%.{digits}f", col))
 
 
 def recommendation_lines(recommendations: DataFrame) -> DataFrame:
