@@ -1,20 +1,15 @@
-"""Exact tokenization of whole texts that encodes every distinct chunk of text once.
+"""Texts in slices of bounded size, and a memory for the ids of chunks that repeat.
 
-Tokenizers that first cut a text at white space give the same ids whether they see the
-whole text or its space-separated chunks one by one.  Natural text repeats its chunks, so
-a task encodes the chunks it has not met yet and looks the others up.  Texts where the
-two could differ (runs of white space, strings of special tokens) are encoded whole.
+Natural text repeats its words, so an encoder that works on them one by one encodes those that
+it has not met yet and looks the others up.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import os
 from collections.abc import Iterator
 from itertools import chain, repeat
 from pathlib import Path
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +19,6 @@ import pyarrow.compute as pc
 REMEMBERED = 700_000
 #: Bytes of text that a task works on at once.
 SLICE_BYTES = 2_000_000
-#: ASCII punctuation but for the apostrophe, which joins letters in contractions.
-PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
-#: Latin letters end here; beyond it, lower-casing may depend on the library's version.
-LATIN_END = "\u0250"
-#: Byte-level models spell bytes that aren't visible Latin-1 characters with characters from 256 on.
-_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_SIGNS = dict(zip((b for b in range(256) if b not in _VISIBLE), range(256, 512)))
-SPACE_SIGN = chr(BYTE_SIGNS[0x20])
-SPACE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
-
-_encoders: dict[str, ChunkEncoder] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -47,15 +31,6 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def encoder(spec: str) -> ChunkEncoder:
-    """The worker process's encoder for a tokenizer file's text; kept between tasks."""
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = ChunkEncoder(spec)
-    return _encoders[key]
-
-
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``limit`` bytes of text; a longer text stands alone."""
     lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
@@ -100,90 +75,3 @@ class ChunkMemory:
         length = self.length[slots]
         ends = np.cumsum(length)
         return self.ids[np.repeat(self.begin[slots] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
-
-
-class ChunkEncoder(ChunkMemory):
-    """Ids of whole texts exactly as the ``tokenizers`` library gives them, without added tokens."""
-
-    def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.model = self.tokenizer.model
-        settings = json.loads(spec)
-        # With word ends as part of the pieces, white space itself gives no ids.
-        self.drops_space = bool(settings["model"].get("end_of_word_suffix"))
-        special = "|".join(
-            "".join(f"\\x{{{ord(c):x}}}" for c in t["content"]) for t in settings["added_tokens"] if t["content"]
-        )
-        runs = "" if self.drops_space else f"{SPACE} (?:{SPACE}|\\z)"
-        self.whole = "|".join(x for x in (special, runs) if x)
-
-    def _whole_ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        """Punctuation after a letter always starts a new piece, so words and what follows them are encoded apart."""
-        parts = []
-        for chunk in chunks:
-            word = chunk.rstrip(PUNCTUATION)
-            parts.append((word, chunk[len(word) :]) if word != chunk and word[-1:].lower()[-1:].isalpha() else (chunk, ""))
-        ids: dict[str, list[int]] = {"": []}
-        slow, tokenize, drops_space = [], self.model.tokenize, self.drops_space
-        for word in {x for pair in parts for x in pair if x}:
-            if (at := self.slot.get(word)) is not None:
-                ids[word] = self.ids[self.begin[at] : self.begin[at] + self.length[at]].tolist()
-                continue
-            bare = word.lower() if drops_space else word
-            letters = bare.removeprefix(" ").isalpha()
-            if letters and bare.isascii():
-                ids[word] = [t.id for t in tokenize(bare.replace(" ", SPACE_SIGN))]
-            elif letters and max(bare) < LATIN_END and (not drops_space or is_normalized("NFC", word)):
-                # One piece in its normal form, so it can go straight to the model.
-                ids[word] = [t.id for t in tokenize(bare.encode().decode("latin-1").translate(BYTE_SIGNS))]
-            else:
-                slow.append(word)
-        ids.update(zip(slow, self._whole_ids(slow)))
-        return [ids[word] + ids[rest] for word, rest in parts]
-
-    def encode(self, texts: pa.Array, ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array (empty unless ``ids``) and the number of ids of every text.
-
-        A null text counts as an empty one.
-        """
-        texts = pc.fill_null(texts, "")
-        whole = np.zeros(len(texts), bool)
-        if self.whole:
-            whole = np.asarray(pc.match_substring_regex(texts, self.whole))
-        plain = pc.if_else(pa.array(whole), "", texts) if whole.any() else texts
-        if self.drops_space:
-            plain = pc.ascii_lower(plain)
-        parts = pc.split_pattern(plain, " ")
-        first = np.asarray(parts.offsets, np.int64)
-        first = first - first[0]
-        coded = parts.flatten().dictionary_encode()
-        words, code = coded.dictionary, np.asarray(coded.indices, np.int64)
-        if self.drops_space:
-            slots = self._slots(words.to_pylist())[code]
-        else:
-            # Every chunk but a text's first one begins with the space before it.
-            led = pc.binary_join_element_wise("", words, " ")
-            opening, at = np.unique(code[first[:-1]], return_inverse=True)
-            openers = words.take(pa.array(opening)).to_pylist()
-            found = self._slots(openers + led.to_pylist())
-            slots = found[len(openers) + code]
-            slots[first[:-1]] = found[at]
-        counts = np.diff(np.concatenate([[0], np.cumsum(self.length[slots])])[first])
-        flat = self._joined(slots) if ids else np.zeros(0, np.uint32)
-        if whole.any():
-            at = np.flatnonzero(whole)
-            own = self._whole_ids(texts.take(pa.array(at)).to_pylist())
-            if ids:
-                pieces = np.split(flat, np.cumsum(counts)[:-1])
-                for i, x in zip(at, own):
-                    pieces[i] = np.array(x, np.uint32)
-                flat = np.concatenate(pieces)
-            counts[at] = [len(x) for x in own]
-        return flat, counts

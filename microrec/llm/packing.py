@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microrec.llm.chunks import encoder, read_tokenizer, text_slices
+from microrec.llm.chunks import read_tokenizer, text_slices
+from microrec.llm.text_encoder import encoder
 from microrec.session import scratch_path
 
 CLASSES = 128

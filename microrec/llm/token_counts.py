@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from microrec.llm.chunks import encoder, read_tokenizer, text_slices
+from microrec.llm.chunks import read_tokenizer, text_slices
+from microrec.llm.text_encoder import encoder
 
 CACHE_SCHEMA = "version string, digest binary, n_tokens long"
 
@@ -30,7 +31,7 @@ def _counter(spec: str, version: str):
         tokenizer = encoder(spec)
         for batch in batches:
             for part in text_slices(batch):
-                _, counts = tokenizer.encode(part.column("text"), ids=False)
+                _, counts = tokenizer.encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([version] * len(part)), part.column("digest"), pa.array(counts, pa.int64())],
                     ["version", "digest", "n_tokens"],

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from microrec.llm.chunks import encoder, read_tokenizer, text_slices
+from microrec.llm.chunks import read_tokenizer, text_slices
+from microrec.llm.text_encoder import encoder
 
 BLOCK_BITS = 512
 #: Records in one file, each of about 2 MB of text or one longer text; files are read whole.

@@ -16,7 +16,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from microrec.llm import ngram_join, packing, quality, secret_scan, sentence_pieces, suffix_dedup, token_counts, token_files
-from microrec.llm.chunks import encoder, read_tokenizer, tokenizer_path
+from microrec.llm import text_encoder
+from microrec.llm.chunks import read_tokenizer, tokenizer_path
+from microrec.llm.text_encoder import encoder
 
 ODD = ["", None, " ", "a", "a  b\n\n c ", "İ'll ŉ <|endoftext|> x", "word, word.", "tab\tand\x85next", "x" * 30_000]
 
@@ -57,10 +59,12 @@ def nothing(docs):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_chunked_ids_equal_the_library(name):
+def test_ids_equal_the_library(name, monkeypatch):
+    monkeypatch.setattr(text_encoder, "STRETCH", 20)
     rng = random.Random(1)
-    parts = ["a", "B", " ", " ", "\n", "'s", "é", "é", "Σ", "İ", "1", "<|endoftext|>", "?!", ",", "　", "\x1c", "word", "$$"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(4000)]
+    parts = ["a", "B", " ", " ", "\n", "'s", "é", "é", "Σ", "İ", "1", "<|endoftext|>", "?!", ",", "　", "\x1c", "word", "$$", "'", "re", "ll", "日本", "ŉ", "\t"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(6000)]
+    texts += ["".join(rng.choices([p for p in parts if p not in "<|endoftext|>ΣİŉÅ\x1c　"] + ["'", "it's", "'ll", "''d"], k=30)) for _ in range(6000)]
     ids, counts = encoder(read_tokenizer(tokenizer_path(name))).encode(pa.array(texts))
     expected = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
     assert [len(x.ids) for x in expected] == counts.tolist()
