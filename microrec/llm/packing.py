@@ -32,6 +32,8 @@ CLASSES = 128
 BLOCK_TOKENS = 8_000_000
 #: A shorter gap at a sequence's end is padded rather than filled with a scrap of a document.
 LEAST_PIECE = 8
+#: Multiples of it, less their whole part, are spread evenly between 0 and 1.
+GOLDEN = (5**0.5 - 1) / 2
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -84,15 +86,30 @@ class Packer:
         self.next += 1
 
     def _patterned(self, ranked: list[list[tuple[int, int, int]]]) -> Iterator[list[tuple[int, int, int]]]:
-        """Sequences of whole items, by the patterns' share for this many items; takes them from ``ranked``."""
+        """Sequences of whole items, by the patterns' share for this many items; takes them from ``ranked``.
+
+        The share is dealt along the running total of uses, so that a small block gets some whole
+        patterns, the frequent ones more often, instead of a fraction of each.
+        """
         share = sum(map(len, ranked)) / self.items
-        for pattern, uses in self.patterns:
-            wanted = np.flatnonzero(pattern)
-            if sum((k + 1) * pattern[k] for k in wanted) < 0.9 * len(ranked):
+        dealt = np.floor(np.cumsum([0] + [uses for _, uses in self.patterns]) * share + self.next * GOLDEN % 1)
+        for (pattern, _), times in zip(self.patterns, np.diff(dealt).astype(int)):
+            wanted = np.repeat(np.arange(len(pattern)), pattern)[::-1]
+            if (wanted + 1).sum() < 0.9 * len(ranked):
                 continue  # mostly free space: its items serve better as filling
-            times = min(int(uses * share), *(len(ranked[k]) // pattern[k] for k in wanted))
             for _ in range(times):
-                yield [ranked[k].pop() for k in wanted for _ in range(pattern[k])]
+                found = []
+                for size in wanted:
+                    # Where a class has no item left, one that is slightly shorter takes its place.
+                    fits = (k for k in range(size, size - size // 4 - 1, -1) if ranked[k])
+                    if (k := next(fits, None)) is None:
+                        break
+                    found.append((k, ranked[k].pop()))
+                if len(found) < len(wanted):
+                    for k, item in reversed(found):
+                        ranked[k].append(item)
+                    break
+                yield [item for _, item in found]
 
     def pack(self, tokens: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Pieces ``(document, start, length, sequence, offset)`` of documents with so many tokens."""
