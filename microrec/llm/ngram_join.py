@@ -132,6 +132,11 @@ def _prefixes(frequent: np.ndarray, buckets: int):
         crowded = np.bincount(doc, kept & common, len(sets)) > 0
 
         pick = np.flatnonzero(kept & ~common)
+        # Postings hold half of each hash.  Tokens of a set that agree in it count once, so the set's
+        # prefix is told shorter by the others: the bound on what two sets share stays true.
+        half = np.sort(doc[pick].astype(np.uint64) << np.uint64(32) | tokens[pick] & np.uint64(0xFFFFFFFF))
+        alike = (half[1:][half[1:] == half[:-1]] >> np.uint64(32)).astype(np.int64)
+        told = prefix - np.bincount(alike, minlength=len(sets))
         bucket = (tokens[pick] >> np.uint64(32)) % np.uint64(buckets)
         pick = pick[np.argsort(bucket, kind="stable")]
         ends = np.concatenate([[0], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))])
@@ -139,7 +144,7 @@ def _prefixes(frequent: np.ndarray, buckets: int):
         for b in np.flatnonzero(np.diff(ends)):
             own = pick[ends[b] : ends[b + 1]]
             present, place = np.unique(doc[own], return_inverse=True)
-            described = np.stack([ids[present], size[present], prefix[present], crowded[present]], axis=1)
+            described = np.stack([ids[present], size[present], told[present], crowded[present]], axis=1)
             rows.append((int(b), tokens[own].astype(np.uint32).tobytes(), place.astype(np.uint32).tobytes(), described.tobytes()))
         if rows:
             block = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))]

@@ -123,6 +123,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         length.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A cut may part the bytes of a character; what is left of one becomes a replacement character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

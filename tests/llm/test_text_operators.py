@@ -303,3 +303,18 @@ def test_secrets_are_found_and_redacted(spark, nothing):
     assert clean.where("text rlike '[0-9]{16}' and text like '%secret removed%'").count() == 120
     assert secret_scan.confirm_secrets(findings, labelled.where("false"), words).where("not is_secret").count() == 0
     assert secret_scan.find_candidates(nothing).count() == 0
+
+
+def test_tokens_with_equal_halves_lose_no_pair(monkeypatch):
+    """Two sets just at the bound, whose shared tokens agree in the half that postings hold."""
+    rng = np.random.default_rng(2)
+    shared = np.arange(1, 7, dtype=np.uint64) << np.uint64(32) | np.uint64(5)
+    own = rng.integers(2**40, 2**63, (2, 1), np.uint64)
+    sets = [np.sort(np.append(shared, x)) for x in own]  # 6 of 8 tokens in common
+    monkeypatch.setattr(ngram_join, "shingle_sets", lambda texts: sets)
+    monkeypatch.setattr(ngram_join, "MATCHES", [3])
+    texts = pa.RecordBatch.from_pydict({"text": ["a", "b"]})
+    postings = pa.Table.from_batches(ngram_join._prefixes(np.zeros(0, np.uint64), 1)(iter([texts])))
+    postings = postings.filter(pa.compute.is_valid(postings["bucket"])).combine_chunks()
+    (pair,) = pa.Table.from_batches(ngram_join._count_pairs(iter(postings.to_batches()))).to_pylist()
+    assert pair["shared"] >= -(-3 * 14 // 7) - pair["rest"]
