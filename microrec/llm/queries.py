@@ -21,7 +21,7 @@ from microrec.llm import (
     vector_codes,
 )
 from microrec.llm.chunks import tokenizer_path
-from microrec.session import scratch_path
+from microrec.session import path_exists, scratch_path
 
 #: Context length that training documents are held against.
 TOKEN_LIMIT = 1024
@@ -128,18 +128,55 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def found_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Candidates in ``docs`` with the forest's verdict, learnt from first labels of the same findings."""
+def reviewed_findings(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """Findings with reviewers' verdicts as ``label``, or None where the folder has no such table."""
+    if not path_exists(spark, f"{tables_dir}/reviewed_findings.parquet"):
+        return None
+    return table(spark, tables_dir, "reviewed_findings").withColumn("label", F.col("is_secret").cast("int"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Learn to tell real secrets from false alarms, and score all reviewed findings.
+
+    A fifth of the distinct values is held out.  ``path`` gets the forest (``model``) and its precision
+    and recall on the findings held out (``quality``).
+    """
+    path = path or scratch_path(spark, "secret-forest")
+    words = secret_scan.dictionary_words(tokenizer_path("word_bpe_49k.json"))
+    findings = reviewed_findings(spark, tables_dir).withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(5)) == 0)
+    forest = secret_scan.fit_forest(findings.where("not held_out"), words)
+    if forest is None:
+        raise ValueError("the findings to learn from need both verdicts")
+    forest.save(f"{path}/model")
+    texts = findings.select("finding_id", "held_out", "value", "before", "after", "path")
+    judged = secret_scan.judge(texts, forest, words).select("finding_id", "score", F.col("is_secret").alias("predicted"))
+    verdicts = findings.select("finding_id", "held_out", "is_secret")
+    verdicts.join(judged, "finding_id", "left").na.fill({"score": 0.0, "predicted": False}).write.parquet(f"{path}/scores")
+    scores = spark.read.parquet(f"{path}/scores")
+    secret_scan.verdict_quality(scores.where("held_out")).write.parquet(f"{path}/quality")
+    return scores.select("finding_id", "held_out", "score", "is_secret")
+
+
+def found_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Candidates in ``docs`` with the forest's verdict.
+
+    It learns from reviewed findings, if there are any, and from first labels of the candidates, which show
+    how credentials look in these texts.
+    """
     stored = scratch_path(spark, "findings")
     secret_scan.find_candidates(docs).write.parquet(stored)
     findings = spark.read.schema(secret_scan.FINDING_SCHEMA).parquet(stored)
     words = secret_scan.dictionary_words(tokenizer_path("word_bpe_49k.json"))
-    return secret_scan.confirm_secrets(findings, secret_scan.label_by_assignment(findings), words)
+    labelled = secret_scan.label_by_assignment(findings)
+    if (reviewed := reviewed_findings(spark, tables_dir)) is not None:
+        columns = ["value", "before", "after", "path", "label"]
+        labelled = labelled.select(columns).unionByName(reviewed.select(columns))
+    return secret_scan.confirm_secrets(findings, labelled, words)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate for a secret in the documents: where it is, its digest, and the verdict."""
-    found = found_secrets(spark, table(spark, tables_dir, "documents"))
+    found = found_secrets(spark, table(spark, tables_dir, "documents"), tables_dir)
     return found.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
 
 

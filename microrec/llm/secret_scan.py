@@ -1,9 +1,10 @@
 """Secret scan: a pattern finds candidates, a random forest removes false positives.
 
-Candidates are long runs of letters and digits, and whatever is assigned to a credential's name.  The forest judges each one by its length, how
-often kinds of characters alternate, how much of it dictionary words cover, the path it comes
-from and the words around it.  It learns from labelled findings, such as those that reviewers
-have triaged; :func:`label_by_assignment` gives first labels where there are none yet.
+Candidates are long runs of letters and digits, and whatever is assigned to a credential's name.
+The forest judges each one by its length, how often kinds of characters alternate, how much of it
+dictionary words cover, the folders and file type of its path and the words around it.  It learns
+from findings that reviewers have judged; :func:`label_by_assignment` gives first labels where there
+are none yet.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from microrec.llm.chunks import read_tokenizer, text_slices
 from microrec.llm.suffix_dedup import merge_spans
@@ -32,8 +34,8 @@ ASSIGNED = re.compile(
     ASSIGNS + r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"'](?:[^\s"']*[^\s"',;.)\]}])?))""", re.IGNORECASE
 )
 FINDING_SCHEMA = "doc_id long, start long, end long, value string, before string, after string, path string"
-#: Hashed features of neighbouring words and of paths.
-WORD_FEATURES, PATH_FEATURES = 32, 8
+#: Hashed features of the value's name, of neighbouring words and of paths.
+NAME_FEATURES, WORD_FEATURES, PATH_FEATURES = 64, 32, 64
 #: The forest learns from at most so many labelled findings, chosen by the hash of their content.
 TRAINING_ROWS = 20_000
 REPLACEMENT = "[secret removed]"
@@ -98,18 +100,34 @@ def finding_features(value: str, before: str, after: str, path: str, words: froz
         -(share * np.log2(share)).sum(),
         *(np.bincount(kinds, minlength=4) / len(value)),
     ]
-    near, place = np.zeros(WORD_FEATURES), np.zeros(PATH_FEATURES)
+    name, near, place = np.zeros(NAME_FEATURES), np.zeros(WORD_FEATURES), np.zeros(PATH_FEATURES)
+    # What the value is called weighs more than other words, so it doesn't share features with them.
+    names = re.findall(r"[^\W\d]+", before.lower())[-1:] if re.search(r"\S\W*$", before) else []
+    for word in names:
+        name[xxhash.xxh32_intdigest(word) % NAME_FEATURES] = 1
+    shape += [before.rstrip("\"' ")[-1:] in (":", "=", "："), len(names)]
     for side, neighbours in (("<", before.lower().split()[-3:]), (">", after.lower().split()[:2])):
         for word in neighbours:
             near[xxhash.xxh32_intdigest(side + word) % WORD_FEATURES] = 1
-    place[xxhash.xxh32_intdigest(path) % PATH_FEATURES] = 1
-    return [float(x) for x in (*shape, *near, *place)]
+    folders, _, file = path.lower().rpartition("/")
+    for part in (*folders.split("/"), "." + file.rpartition(".")[2]):
+        place[xxhash.xxh32_intdigest(part) % PATH_FEATURES] = 1
+    return [float(x) for x in (*shape, *name, *near, *place)]
 
 
 def with_features(findings: DataFrame, words: frozenset[str]) -> DataFrame:
-    features = F.udf(lambda *row: finding_features(*row, words), "array<double>", useArrow=True)
-    text = [F.coalesce(c, F.lit("")) for c in ("before", "after", "path")]
-    return findings.where(F.length("value") > 0).withColumn("features", array_to_vector(features("value", *text)))
+    """Findings that aren't empty, with their ``features``; null neighbours and paths count as empty."""
+    names = ["value", "before", "after", "path"]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [pc.fill_null(batch.column(name), "").to_pylist() for name in names]
+            rows = [finding_features(*row, words) for row in zip(*texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.float64()))], [*batch.schema.names, "features"])
+
+    schema = StructType([*findings.schema.fields, StructField("features", ArrayType(DoubleType()))])
+    described = findings.where(F.length("value") > 0).mapInArrow(describe, schema)
+    return described.withColumn("features", array_to_vector("features"))
 
 
 def _first_label() -> Column:
@@ -132,6 +150,29 @@ def label_by_assignment(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", _first_label()).where("label is not null")
 
 
+def fit_forest(labelled: DataFrame, words: frozenset[str]) -> RandomForestClassificationModel | None:
+    """A forest learnt from findings with a ``label`` (0 or 1); None unless both labels occur.
+
+    It learns from at most :data:`TRAINING_ROWS` of them, chosen by the hash of their content.
+    """
+    texts = ["value", "before", "after", "path"]
+    known = labelled.where(F.col("label").isin(0, 1)).select(*texts, F.col("label").cast("double"))
+    rows = known.orderBy(F.xxhash64(*texts), *texts, "label").limit(TRAINING_ROWS).toPandas()
+    if rows["label"].nunique() < 2:
+        return None
+    training = with_features(labelled.sparkSession.createDataFrame(rows, known.schema), words)
+    forest = RandomForestClassifier(numTrees=80, maxDepth=12, minInstancesPerNode=3, seed=1, featureSubsetStrategy="onethird")
+    return forest.fit(training)
+
+
+def judge(findings: DataFrame, forest: RandomForestClassificationModel, words: frozenset[str]) -> DataFrame:
+    """Findings with the forest's ``score`` (0 to 1) and verdict ``is_secret``."""
+    scored = forest.transform(with_features(findings.drop("score", "is_secret"), words))
+    scored = scored.withColumn("score", vector_to_array("probability")[1])
+    columns = [c for c in findings.columns if c not in ("score", "is_secret")]
+    return scored.select(*columns, "score", (F.col("score") >= 0.5).alias("is_secret"))
+
+
 def confirm_secrets(findings: DataFrame, labelled: DataFrame, words: frozenset[str]) -> DataFrame:
     """Add ``score`` (0 to 1) and ``is_secret`` to every finding.
 
@@ -139,17 +180,20 @@ def confirm_secrets(findings: DataFrame, labelled: DataFrame, words: frozenset[s
     forest has nothing to learn from: what is assigned to a credential's name is a secret then.
     Without any labels, all findings count as secrets.
     """
-    known = labelled.where(F.col("label").isin(0, 1)).select("value", "before", "after", "path", F.col("label").cast("double"))
-    sample = known.orderBy(F.xxhash64("value", "before", "after"), "value", "before", "after").limit(TRAINING_ROWS)
-    rows = sample.toPandas()
-    if rows["label"].nunique() < 2:
-        score = F.coalesce(_first_label(), F.lit(0)).cast("double") if len(rows) else F.lit(1.0)
-        return findings.withColumns({"score": score, "is_secret": score >= 0.5})
-    training = with_features(findings.sparkSession.createDataFrame(rows), words)
-    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=1, featureSubsetStrategy="onethird").fit(training)
-    scored = forest.transform(with_features(findings, words))
-    scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.select(*findings.columns, "score", (F.col("score") >= 0.5).alias("is_secret"))
+    if forest := fit_forest(labelled, words):
+        return judge(findings, forest, words)
+    score = F.lit(1.0) if labelled.isEmpty() else F.coalesce(_first_label(), F.lit(0)).cast("double")
+    return findings.withColumns({"score": score, "is_secret": score >= 0.5})
+
+
+def verdict_quality(judged: DataFrame) -> DataFrame:
+    """Precision and recall of the verdict ``predicted`` against reviewers' ``is_secret``, in one row."""
+    right = F.count_if(F.col("predicted") & F.col("is_secret"))
+    return judged.agg(
+        F.count(F.lit(1)).alias("findings"),
+        F.try_divide(right, F.count_if("predicted")).alias("precision"),
+        F.try_divide(right, F.count_if("is_secret")).alias("recall"),
+    )
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
