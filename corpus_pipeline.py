@@ -70,7 +70,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace confirmed secrets in the texts."""
     docs = _with_row_keys(docs)
-    found = queries.found_secrets(spark, docs).where("is_secret")
+    found = queries.found_secrets(spark, docs, tables_dir).where("is_secret")
     return _with_own_ids(_with_text(secret_scan.redact(docs, found), F.col("text")))
 
 
