@@ -1,10 +1,11 @@
-"""The five batch jobs of the recommender, from stored inputs to stored outputs.
+"""The batch jobs of the recommender, from stored inputs to stored outputs.
 
 Each job reads its inputs from paths, writes its results to paths and returns
 the written results as DataFrames.  Malformed input lines never stop a job that
 can set them aside: they go to a quarantine table ``(line, reason)``.
 
 * :func:`ingest_posts` — raw post lines → posts table.
+* :func:`build_term_counts` — posts → vocabulary and term-count lines.
 * :func:`train_topics_job` — term-count lines → topic model, quality, topic
   descriptions and topic mixtures.
 * :func:`recommend_posts_job` — topic mixtures, seeds and posts → top posts report.
@@ -20,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microrec.operators import content, graph, topics, users
+from microrec.operators import content, graph, term_counts, topics, users
 from microrec.session import cut_lineage, path_exists
 from microrec.sources import sinks
 from microrec.sources.follows import parse_follow_lines
@@ -62,6 +63,25 @@ def ingest_posts(spark: SparkSession, lines_path: str, table_path: str, mode: st
     )
 
 
+def build_term_counts(posts: DataFrame, path: str, size: int = term_counts.VOCABULARY_SIZE) -> JobOutput:
+    """Write what topic training reads for ``posts (post_id, content)``; repeated rows count once.
+
+    Below ``path``: ``lines`` as text, one line per post; ``vocabulary`` with each term's ``index`` and the
+    ``posts`` that have it; and ``terms``, the terms of every post, which both are made from.  The result
+    holds the written lines with their post ids: ``(post_id, line)``.
+    """
+    spark = posts.sparkSession
+    found = posts.select("post_id", "content").distinct().select("post_id", term_counts.post_terms(F.col("content")).alias("terms"))
+    found.write.parquet(f"{path}/terms")
+    found = spark.read.schema("post_id bigint, terms array<string>").parquet(f"{path}/terms")
+    term_counts.build_vocabulary(found, size).write.parquet(f"{path}/vocabulary")
+    vocabulary = spark.read.schema("index int, term string, posts bigint").parquet(f"{path}/vocabulary")
+    ordered = [r.term for r in vocabulary.orderBy("index").collect()]  # at most ``size`` terms
+    term_counts.term_count_lines(found, ordered).write.text(f"{path}/lines")
+    lines = spark.read.text(f"{path}/lines")
+    return JobOutput(lines.select(F.substring_index("value", " ", 1).cast("bigint").alias("post_id"), F.col("value").alias("line")))
+
+
 def _parsed_once(parsed: DataFrame) -> DataFrame:
     """Keep one parse of an input for both its good rows and its quarantine.
 

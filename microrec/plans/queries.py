@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microrec.operators import approx, authors, content, drift, graph, likes, topics, users
+from microrec.operators import approx, authors, closeness, content, drift, graph, likes, topics, users
 from microrec.plans import jobs
 from microrec.plans.catalog import Tables
 from microrec.session import cut_lineage, path_exists, scratch_path, workspace_path
@@ -459,6 +459,23 @@ def who_to_follow(spark: SparkSession, tables_dir: str, k: int = users.SUGGESTIO
     return users.who_to_follow(_typed_edges(spark, tables_dir), k)
 
 
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each user's contacts know each other."""
+    return closeness.triangle_counts(_typed_edges(spark, tables_dir))
+
+
+def recommend_from_followees(spark: SparkSession, tables_dir: str, k: int = content.DEFAULT_K) -> DataFrame:
+    """For every user, the posts liked by most of the accounts they follow."""
+    t = Tables(spark, tables_dir)
+    return likes.recommend_from_followees(_typed_edges(spark, tables_dir), t.post_likes(), t.post_authors(), k)
+
+
+def build_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the vocabulary and the term-count lines of all posts, and return the lines with their post ids."""
+    t = Tables(spark, tables_dir)
+    return jobs.build_term_counts(t.posts(), scratch_path(spark, "term-counts")).result
+
+
 def also_liked_posts(spark: SparkSession, tables_dir: str, k: int = content.DEFAULT_K) -> DataFrame:
     """For every post, the others liked by most of the same readers."""
     return likes.also_liked_posts(Tables(spark, tables_dir).post_likes(), k)

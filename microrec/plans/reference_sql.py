@@ -412,6 +412,45 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY common DES
 FROM common ANTI JOIN pairs ON pairs.src = common.user_id AND pairs.dst = common.suggested_id
 QUALIFY position <= 10"""
 
+TRIANGLE_COUNTS_SQL = f"""WITH {EDGES_CTE},
+ends AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+degrees AS (SELECT a AS user_id, count(*) AS contacts FROM ends GROUP BY a),
+closed AS (
+  SELECT x.a AS user_id, count(*) AS triangles
+  FROM ends x JOIN ends y ON x.a = y.a AND x.b < y.b JOIN ends z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT user_id, coalesce(contacts, 0) AS contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts >= 2 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS closeness
+FROM users LEFT JOIN degrees USING (user_id) LEFT JOIN closed USING (user_id)"""
+
+RECOMMEND_FROM_FOLLOWEES_SQL = f"""WITH {EDGES_CTE},
+counted AS (
+  SELECT src AS user_id, post_id, count(DISTINCT dst) AS friends, max(liked_at) AS last_like
+  FROM edges JOIN post_likes ON reader_id = dst WHERE src <> dst GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY friends DESC, last_like DESC, post_id) AS INTEGER) AS position,
+       post_id, friends, last_like
+FROM counted c
+WHERE NOT EXISTS (FROM post_likes l WHERE l.reader_id = c.user_id AND l.post_id = c.post_id)
+  AND NOT EXISTS (FROM post_authors w WHERE w.author_id = c.user_id AND w.post_id = c.post_id)
+QUALIFY position <= 10"""
+
+BUILD_TERM_COUNTS_SQL = rf"""WITH {POSTS_CTE},
+texts AS (
+  SELECT row_number() OVER () AS row, post_id,
+    regexp_replace(regexp_replace(regexp_replace(split_part(coalesce(content, ''), '//@', 1),
+      'https?://[^\s\v\pZ\x{{85}}]*', chr(1), 'g'), '#[^#]*#', chr(1), 'g'), '@[^\s\v\pZ\x{{85}}:：]*', chr(1), 'g') AS own
+  FROM (SELECT DISTINCT post_id, content FROM posts)
+),
+pairs AS (SELECT row, unnest(list_transform(range(1, length(own)), lambda i: substring(own, i, 2))) AS term FROM texts),
+counts AS (SELECT row, term, count(*) AS n FROM pairs WHERE regexp_full_match(term, '[\x{{4E00}}-\x{{9FFF}}]{{2}}') GROUP BY ALL),
+vocabulary AS (
+  SELECT term, row_number() OVER (ORDER BY posts DESC, term) AS i
+  FROM (SELECT term, count(*) AS posts FROM counts GROUP BY term) QUALIFY i <= 8000
+)
+SELECT post_id, concat_ws(' ', post_id, string_agg(i || ':' || n, ' ' ORDER BY i)) AS line
+FROM texts LEFT JOIN (FROM counts JOIN vocabulary USING (term)) USING (row) GROUP BY row, post_id"""
+
 INFLUENTIAL_POSTS_SQL = f"""WITH typical AS (
   SELECT topic, author_id, post_id, weight FROM ({DOMINANT_TOPICS_SQL}) JOIN post_authors USING (post_id)
   WHERE topic IS NOT NULL
@@ -526,6 +565,9 @@ BY_QUERY = {
     "similar_readers": SIMILAR_READERS_SQL,
     "post_reach": POST_REACH_SQL,
     "who_to_follow": WHO_TO_FOLLOW_SQL,
+    "triangle_counts": TRIANGLE_COUNTS_SQL,
+    "recommend_from_followees": RECOMMEND_FROM_FOLLOWEES_SQL,
+    "build_term_counts": BUILD_TERM_COUNTS_SQL,
     "influential_posts": INFLUENTIAL_POSTS_SQL,
     "community_topics": COMMUNITY_TOPICS_SQL,
     "stream_trending_posts": STREAM_TRENDING_POSTS_SQL,

@@ -28,6 +28,9 @@ ODD = [
     "validate_post_topics",
     "topic_top_posts",
     "who_to_follow",
+    "triangle_counts",
+    "recommend_from_followees",
+    "build_term_counts",
     "stream_trending_posts",
     "also_liked_posts",
     "evaluate_recommendations",
