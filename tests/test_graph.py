@@ -1,6 +1,7 @@
 """PageRank, label propagation and the user suggestions built on them."""
 
 import math
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -89,6 +90,27 @@ def test_loops_keep_two_rounds_on_disk(spark, run):
     assert result.count() == 5
 
 
+@pytest.fixture()
+def other_width(spark):
+    """A session whose shuffles are wider than the graph's own layout, and which never broadcasts by itself."""
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_pagerank_rounds_leave_the_edges_where_they_are(spark, other_width):
+    edges = edges_df(spark, [(n, n * k % 97) for n in range(97) for k in (2, 3, 5)])
+    for step in graph.pagerank_rounds(edges, checkpoint_every=5, last=5):
+        if step.round == 3:
+            plan = step.values._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin [src" in plan
+            assert not re.search(r"Exchange hashpartitioning\(src#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
+
+
 COMMUNITY_EDGES = (
     [(a, b) for a in range(1, 5) for b in range(1, 5) if a < b]
     + [(a, b) for a in range(5, 9) for b in range(5, 9) if a < b]
