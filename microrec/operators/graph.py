@@ -242,22 +242,38 @@ class PropagationRun:
     rounds: DataFrame  # round, changed, communities
 
 
-def vote_pairs(edges: DataFrame) -> DataFrame:
+def vote_pairs(pairs: DataFrame) -> DataFrame:
     """Who votes for whom: ``(x, y, w)`` means x gets ``w`` votes for y's label.
 
     Direction is ignored: edge a→b gives a a vote for b's label and b a vote for
     a's.  A mutual follow is two votes and a self-follow two votes for one's own
-    label (mirrored with UNION ALL, never UNION).
+    label, each in two rows.
     """
-    mirrored = edges.select(
+    mirrored = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col("src").alias("x"), F.col("dst").alias("y")),
-                F.struct(F.col("dst").alias("x"), F.col("src").alias("y")),
+                F.struct(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("n").alias("w")),
+                F.struct(F.col("dst").alias("x"), F.col("src").alias("y"), F.col("n").alias("w")),
             )
         ).alias("p")
-    ).select("p.*")
-    return mirrored.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+    )
+    return mirrored.select("p.*")
+
+
+def elect_labels(votes: DataFrame, hot: HotKeys, partitions: int) -> DataFrame:
+    """Every user's label with the most of the votes ``(x, label, w)``, the smallest on a tie: ``(user_id, label)``.
+
+    Votes are shuffled once, to the user who gets them; those for hot users are summed up in every task first.
+    """
+
+    def elect(some: DataFrame) -> DataFrame:
+        tally = some.groupBy("x", "label").agg(F.sum("w").alias("n"))
+        best = tally.groupBy("x").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"))
+        return best.select(F.col("x").alias("user_id"), F.col("b.label").alias("label"))
+
+    votes = votes.select("x", "label", "w")
+    elected = elect(votes.where(~hot.is_hot(F.col("x"))).repartition(partitions, "x"))
+    return elected.unionByName(elect(votes.where(hot.is_hot(F.col("x"))))) if hot.keys else elected
 
 
 def label_propagation(
@@ -271,23 +287,22 @@ def label_propagation(
     label with the most votes, the smallest label on a tie, all at once.  Exactly
     ``rounds`` rounds run: labels need not settle.
     """
-    parts = loop_partitions(edges)
-    pairs = vote_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    hot = find_hot_keys(pairs, "y", partitions=parts)
+    pairs = follow_pairs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = loop_partitions(pairs)
+    votes = vote_pairs(pairs)
+    hot = find_hot_keys(votes, "y", partitions=parts)  # votes are mutual, so these also get the most
     # A popular account's voters are spread by voter; all others lie where their labels are.
-    cold, popular = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in place_edges(pairs, "y", "x", hot, parts))
+    near, spread = (t.groupBy("x", "y").agg(F.sum("w").alias("w")) for t in place_edges(votes, "y", "x", hot, parts))
+    cold, popular = keep_edges(near.sortWithinPartitions("y"), spread)
 
-    # Mirrored pairs hold every user as a voter x.
-    users = pairs.select(F.col("x").alias("user_id")).distinct()
     checkpoints = RollingCheckpoints()
-    labels = checkpoints.store(users.repartition(parts, "user_id").select("user_id", F.col("user_id").alias("label")))
+    users = graph_users(pairs).repartition(parts, "user_id")
+    labels = checkpoints.store(users.select("user_id", F.col("user_id").alias("label")))
     stats = []
     for r in range(1, rounds + 1):
         previous = labels
-        tally = meet_values(cold, popular, "y", previous, hot).groupBy("x", "label").agg(F.sum("w").alias("n"))
         # Every user is an endpoint of some edge, so every user receives votes.
-        best = tally.groupBy("x").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("label"))).alias("b"))
-        labels = checkpoints.store(best.select(F.col("x").alias("user_id"), F.col("b.label").alias("label")))
+        labels = checkpoints.store(elect_labels(meet_values(cold, popular, "y", previous, hot), hot, parts))
         if track_changes:
             moved = labels.join(previous.withColumnRenamed("label", "prev"), "user_id")
             stats.append((r, *moved.agg(F.count_if(F.col("label") != F.col("prev")), F.count_distinct("label")).first()))

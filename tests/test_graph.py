@@ -111,6 +111,15 @@ def test_pagerank_rounds_leave_the_edges_where_they_are(spark, other_width):
             assert not re.search(r"Exchange hashpartitioning\(src#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
 
 
+def test_votes_are_shuffled_once(spark, other_width):
+    votes = spark.createDataFrame([(1, 7, 1), (1, 5, 1), (1, 5, 1), (2, 9, 2), (2, 4, 2)], "x bigint, label bigint, w bigint")
+    for hot, shuffles in ((graph.HotKeys("x", ()), 1), (graph.HotKeys("x", (1,)), 3)):
+        elected = graph.elect_labels(votes, hot, 8)
+        plan = elected._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == shuffles
+        assert {tuple(r) for r in elected.collect()} == {(1, 5), (2, 4)}
+
+
 COMMUNITY_EDGES = (
     [(a, b) for a in range(1, 5) for b in range(1, 5) if a < b]
     + [(a, b) for a in range(5, 9) for b in range(5, 9) if a < b]
