@@ -239,6 +239,15 @@ def test_loser_tree_merges_runs():
     assert all(n == suffix_dedup.common_prefix(a, b) for a, (b, n, _) in zip(texts, merged[1:]))
 
 
+def test_stored_runs_are_smaller_than_their_text():
+    words = "the passages of a long text use the same words again and again in another order".split()
+    rng = random.Random(5)
+    run = sorted((" ".join(rng.choices(words, k=60)).encode(), b"rest") for _ in range(200))
+    coded = suffix_dedup.front_code(run)
+    assert len(coded) < sum(len(suffix) for suffix, _ in run) / 2
+    assert [(suffix, rest) for suffix, _, rest in suffix_dedup.read_run(coded)] == run
+
+
 def test_quality_separates_noise(spark, nothing):
     rng = random.Random(3)
     rows = []
